@@ -38,62 +38,51 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], name_col: str = "colu
     return _unpivot_struct_rows(row, entries)
 
 
-def array_nan_profile(df: DataFrame, array_col: str, width: int) -> DataFrame:
+def _positions(df: DataFrame, array_col: str) -> DataFrame:
+    """(feature, x) rows: one per array element, for per-position aggregates.
+
+    The aggregate that follows is partial on each task, so the shuffle
+    carries one row per feature per task, whatever the input size.
+    """
+    return df.select(F.posexplode(array_col).alias("feature", "x"))
+
+
+def array_nan_profile(df: DataFrame, array_col: str) -> DataFrame:
     """Per array position: n (not NaN), n_nan, mean, sample stddev, min, max over non-NaN values."""
-    aggs = []
-    for i in range(width):
-        raw = F.col(array_col)[i]
-        x = F.when(~F.isnan(raw), raw)
-        aggs += [F.count(x).alias(f"n{i}"), F.count_if(F.isnan(raw)).alias(f"m{i}"),
-                 F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(i).alias("feature"), F.col(f"n{i}").alias("n"),
-                        F.col(f"m{i}").cast("bigint").alias("n_nan"), F.col(f"a{i}").alias("mean"),
-                        F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("stddev"),
-                        F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-               for i in range(width)]
-    return _unpivot_struct_rows(row, entries)
+    e = _positions(df, array_col)
+    x = F.when(~F.isnan("x"), F.col("x"))
+    return (e.groupBy("feature").agg(F.count(x).alias("n"), F.count_if(F.isnan("x")).cast("bigint").alias("n_nan"),
+                                     F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
+                                     F.min(x).alias("min"), F.max(x).alias("max"))
+            .select(F.col("feature").cast("int").alias("feature"), "n", "n_nan", "mean",
+                    F.when(F.col("n") >= 2, F.col("sd")).alias("stddev"), "min", "max"))
 
 
-def array_moments(df: DataFrame, array_col: str, width: int) -> DataFrame:
+def array_moments(df: DataFrame, array_col: str) -> DataFrame:
     """Per array position: n, mean, min, max, sample variance and number of non-zero values."""
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(width):
-        x = F.col(array_col)[i]
-        aggs += [F.avg(x).alias(f"a{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.var_samp(x).alias(f"v{i}"), F.count_if(x != 0).alias(f"z{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(i).alias("feature"), F.col("n"), F.col(f"a{i}").alias("mean"),
-                        F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
-                        F.col(f"v{i}").alias("variance"), F.col(f"z{i}").cast("bigint").alias("n_nonzero"))
-               for i in range(width)]
-    return _unpivot_struct_rows(row, entries)
+    e = _positions(df, array_col)
+    return e.groupBy(F.col("feature").cast("int").alias("feature")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.min("x").alias("min"),
+        F.max("x").alias("max"), F.var_samp("x").alias("variance"),
+        F.count_if(F.col("x") != 0).cast("bigint").alias("n_nonzero"))
 
 
-def pearson_matrix(df: DataFrame, array_col: str, width: int) -> DataFrame:
+def pearson_matrix(df: DataFrame, array_col: str) -> DataFrame:
     """Pearson r for every ordered pair (i, j) of array positions, in long form.
 
-    One aggregation pass computes population covariances and variances with
-    Spark's numerically stable central-moment aggregates.  The diagonal is
-    1.0; off the diagonal r is NaN when either position is constant.
+    Spark ML's correlation aggregates the mean-centred Gramian of the rows in
+    one tree aggregation (k x k numbers per task, whatever the row count).
+    The diagonal is 1.0 and off-diagonal entries of a constant position are
+    NaN.  The k x k result is the only thing on the driver.
     """
-    x = [F.col(array_col)[i] for i in range(width)]
-    aggs = [F.var_pop(x[i]).alias(f"v{i}") for i in range(width)]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(width) for j in range(i + 1, width)]
-    row = df.agg(*aggs)
-    entries = []
-    for i in range(width):
-        for j in range(width):
-            if i == j:
-                r = F.lit(1.0)
-            else:
-                a, b = min(i, j), max(i, j)
-                vi, vj = F.col(f"v{a}"), F.col(f"v{b}")
-                r = F.when((vi == 0) | (vj == 0), F.lit(float("nan"))).otherwise(
-                    F.col(f"c{a}_{b}") / F.sqrt(vi * vj))
-            entries.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), r.cast("double").alias("r")))
-    return _unpivot_struct_rows(row, entries)
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
+    vectors = df.select(array_to_vector(array_col).alias("v"))
+    matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
+    k = matrix.shape[0]
+    rows = [(i, j, float(matrix[i, j])) for i in range(k) for j in range(k)]
+    return df.sparkSession.createDataFrame(rows, "i INT, j INT, r DOUBLE")
 
 
 def pearson_pair(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -150,7 +150,7 @@ def cover_labeled_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str
 
 def cover_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, min, max, sample variance and non-zero count of each of the 54 features."""
-    return array_moments(parsed_frame(spark, data_dir), "features", N_FEATURES)
+    return array_moments(parsed_frame(spark, data_dir), "features")
 
 
 COVER_COLUMN_STATS_SQL = f"""

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_CONF = "tessera.output.dir"
+OUTPUT_CONF = "spark.tessera.output.dir"
 
 # Settings a job on this library expects.  AQE re-plans joins at run time:
 # a side whose measured size is under spark.sql.autoBroadcastJoinThreshold is
@@ -68,7 +68,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``tessera.output.dir`` or one under the checkpoint folder."""
+    """Root folder for job outputs: ``spark.tessera.output.dir`` or one under the checkpoint folder."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
         return root.rstrip("/")

@@ -27,7 +27,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("tessera.output.dir", out + "/out")
+               .config("spark.tessera.output.dir", out + "/out")
                .getOrCreate())
     session.sparkContext.setCheckpointDir(out + "/ckpt")
     session.sparkContext.setLogLevel("ERROR")
