@@ -128,3 +128,26 @@ def rmse(df: DataFrame, label_col: str, prediction_col: str, n: int | None = Non
     if n is None:
         return scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err)).alias("rmse"))
     return scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.sum(err) / F.lit(float(n))).alias("rmse"))
+
+
+def mean_per_user_auc(df: DataFrame, user_col: str, score_col: str, label_col: str) -> DataFrame:
+    """Mean over users of the share of (positive, negative) pairs where the positive scores higher.
+
+    Ties count 0.  Rows are counted per (user, score); a running total of
+    negatives over the global (user, score) order, less its value where the
+    user's block starts, gives each score the user's negatives below it.
+    No per-user window or pair list is formed, so a user with a third of all
+    rows is spread over many tasks.  Users lacking positives or negatives are
+    skipped.  One row: mean_auc, n_users.
+    """
+    y = F.col(label_col) == 1
+    groups = (df.groupBy(user_col, F.col(score_col).cast("double").alias("_s"))
+              .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
+    cum = running_totals(groups, [F.col(user_col), F.col("_s")], {"neg_before": F.col("neg")}, inclusive=False)
+    base = cum.groupBy(user_col).agg(F.min("neg_before").alias("base"), F.sum("pos").alias("P"),
+                                     F.sum("neg").alias("N"))
+    wins = (cum.join(base, user_col)
+            .groupBy(user_col, "P", "N").agg(F.sum(F.col("pos") * (F.col("neg_before") - F.col("base"))).alias("w")))
+    per_user = wins.where((F.col("P") > 0) & (F.col("N") > 0)).select(
+        (F.col("w") / (F.col("P") * F.col("N"))).alias("auc"))
+    return per_user.agg(F.avg("auc").alias("mean_auc"), F.count(F.lit(1)).alias("n_users"))
