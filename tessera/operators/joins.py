@@ -1,0 +1,21 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side with at most this many rows is shipped whole to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    A broadcast join keeps the partitioning of ``big`` (no shuffle of the big
+    side).  The row count is measured first; a larger side falls back to the
+    shuffle join Spark plans on its own.
+    """
+    side = F.broadcast(small) if small.count() <= max_rows else small
+    return big.join(side, on, how)

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import PUNCT_PATTERN
 from tessera.operators.io import result_path, write_table
+from tessera.operators.joins import join_small
 from tessera.operators.ranking import with_row_number
 from tessera.operators.stats import equal_width_histogram
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 
@@ -65,7 +67,11 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_sets(tx: DataFrame, min_support: float) -> DataFrame:
     """Every set contained in at least ceil(min_support * T) transactions, items sorted."""
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(tx)
+    # Conditional trees are mined in as many tasks as the session shuffles
+    # into; by default FP-growth would keep the input's partition count.
+    parts = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0,
+                     numPartitions=parts).fit(tx)
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
 
@@ -77,19 +83,28 @@ def frequent_spot_sets(spark: SparkSession, data_dir: str, min_support: float =
 def set_lift(sets: DataFrame, n_tx: int) -> DataFrame:
     """Lift of every multi-item set: P(set) / product of P(item), ranked highest first.
 
-    Single-item frequencies join the exploded items (one row per item of a
-    set); the product is taken in item order, so equal sets give equal bits.
+    Each set gets an id and the sets are hash-partitioned on it once.  Their
+    items are exploded and matched with the single-item probabilities, a
+    table of at most (mean set length / min support) rows that is broadcast
+    behind a size check; the explode and the broadcast join keep the id
+    partitioning, so the per-set product and the join back to the sets run
+    without another shuffle.  The product is taken in item order, so equal
+    sets give equal bits.
     """
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"),
                                                      (F.col("freq") / F.lit(n_tx)).alias("p"))
-    multi = sets.where(F.size("items") >= 2)
-    exploded = multi.select("items", "freq", F.posexplode("items").alias("pos", "item"))
-    probs = (exploded.join(singles, "item", "left")
-             .groupBy("items", "freq")
+    multi = (sets.where(F.size("items") >= 2)
+             .withColumn("set_id", F.monotonically_increasing_id())
+             .repartition(parts, "set_id"))
+    exploded = multi.select("set_id", F.posexplode("items").alias("pos", "item"))
+    matched = join_small(exploded, singles, "item", "left")
+    probs = (matched.groupBy("set_id")
              .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("p", F.lit(1.0)).alias("p")))).alias("ps")))
     ind = F.aggregate("ps", F.lit(1.0), lambda acc, x: acc * x["p"])
-    lifted = probs.select("items", "freq", F.lit(n_tx).cast("bigint").alias("tx_count"), ind.alias("ind_prob"),
-                          (F.col("freq") / F.lit(n_tx)).alias("set_prob"))
+    lifted = multi.join(probs.select("set_id", ind.alias("ind_prob")), "set_id").select(
+        "items", "freq", F.lit(n_tx).cast("bigint").alias("tx_count"), "ind_prob",
+        (F.col("freq") / F.lit(n_tx)).alias("set_prob"))
     lifted = lifted.withColumn("lift", F.col("set_prob") / F.col("ind_prob"))
     ranked = with_row_number(lifted, [F.col("lift").desc(), F.col("items")], "lift_rank")
     return ranked.select("items", "freq", "tx_count", "ind_prob", "set_prob", "lift", "lift_rank")
@@ -99,7 +114,9 @@ def spot_set_lift(spark: SparkSession, data_dir: str, min_support: float = 0.001
     """Lift of every frequent multi-spot set, highest first."""
     tx = transactions(spark, data_dir)
     n_tx = tx.count()
-    return set_lift(frequent_sets(tx, min_support), n_tx)
+    # The lift plan reads the sets twice and its global sort samples them once
+    # more; a reliable checkpoint mines them once.
+    return set_lift(cut_lineage(frequent_sets(tx, min_support)), n_tx)
 
 
 def spot_itemset_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
