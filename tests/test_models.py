@@ -89,3 +89,36 @@ def test_spam_logistic_and_sweep(spark, data01):
 def test_word_synonyms_unknown_word(spark, data01):
     with pytest.raises(spam.UnknownWord, match="zzzz-not-a-word"):
         spam.mail_word_synonyms(spark, data01, queries=["zzzz-not-a-word"])
+
+
+def test_bootstrap_ols_matches_weighted_least_squares(spark):
+    # Made-up measurements: hillshades are near copies of each other, one row is repeated.
+    rng = np.random.default_rng(7)
+    n = 60
+    base = rng.normal(size=(n, 10))
+    base[:, 7] = base[:, 6] + 0.1 * rng.normal(size=n)
+    base[:, 8] = base[:, 6] + 0.1 * rng.normal(size=n)
+    base[:, 0] = 3000 + 200 * base[:, 1] - 50 * base[:, 6] + rng.normal(size=n)
+    data = [tuple(float(v) for v in r) for r in base] + [tuple(float(v) for v in base[0])]
+    rows = spark.createDataFrame(data, ", ".join(f"{c} DOUBLE" for c in cover.MEASUREMENTS))
+    design = cover_models.bootstrap_design(rows, 3, seed=11).collect()
+    y = np.array([r.y for r in design])
+    x = np.array([r.x.toArray() for r in design])
+    fits = cover_models.bootstrap_coefficients(rows, 3, ridge_reg=0.1, seed=11)
+    assert len(fits) == 2 * 3 * 9
+    for r in range(3):
+        w = np.array([row[f"w{r}"] for row in design])
+        assert (w >= 0).all()
+        a = np.hstack([x, np.ones((len(y), 1))]) * np.sqrt(w)[:, None]
+        beta = np.linalg.lstsq(a, y * np.sqrt(w), rcond=None)[0][:9]
+        got = [c for model, k, _, c in fits if model == "ols" and k == r]
+        assert np.allclose(got, beta, rtol=1e-6, atol=1e-6)
+
+
+def test_ridge_ols_stability(spark, data01):
+    out = cover_models.cover_ridge_ols_stability(spark, data01).collect()
+    assert len(out) == 18
+    assert {r.n_fits for r in out} == {10}
+    assert all(r.min_coef <= r.mean_coef <= r.max_coef for r in out)
+    spread = {m: sum(r.sd_coef for r in out if r.model == m) for m in ("ols", "ridge")}
+    assert spread["ridge"] <= spread["ols"]
