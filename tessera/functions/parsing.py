@@ -49,3 +49,18 @@ def all_match(arr: Column, pattern: str) -> Column:
 def to_doubles(arr: Column) -> Column:
     """Cast every element of a string array to double (blanks around numbers allowed)."""
     return F.transform(arr, lambda x: F.trim(x).cast("double"))
+
+
+def whitespace_fields(line: Column) -> Column:
+    """Fields of a line separated by runs of white space, ignoring blanks at either end."""
+    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+
+
+def digits_only_doubles(arr: Column, keep_point: bool = False) -> Column:
+    """Each token with every non-digit removed, as a double; a token left empty is null.
+
+    With ``keep_point`` the decimal point survives too, so "1,234.5" reads
+    1234.5 instead of 12345.0.  Signs are always removed.
+    """
+    pattern = r"[^0-9.]" if keep_point else r"[^0-9]"
+    return F.transform(arr, lambda x: F.regexp_replace(x, pattern, "").try_cast("double"))
