@@ -74,6 +74,15 @@ class IdMapping:
         return df.join(m, col)
 
 
+def als_blocks(df: DataFrame) -> int:
+    """User and item block count for ALS: one per shuffle partition of the session.
+
+    Every ALS step runs one task per block, so a fixed small count would cap
+    a fit at that many tasks however large the cluster is.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def als(rank: int, max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,
         seed: int = 42, blocks: int | None = None) -> ALS:
     """An ALS estimator over the encoded columns ``_uid``, ``_iid`` and ``rating``."""
