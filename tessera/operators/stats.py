@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.chi2 import chi2_p_value
+from tessera.operators.ranking import running_totals
 
 
 def _unpivot_struct_rows(row_df: DataFrame, entries: list[Column]) -> DataFrame:
@@ -166,3 +167,67 @@ def least_squares_line(df: DataFrame, y: str, x: str) -> DataFrame:
     """One row: n, slope, intercept and r2 of y on x with an intercept."""
     return df.agg(F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("slope"),
                   F.regr_intercept(y, x).alias("intercept"), F.regr_r2(y, x).alias("r2"))
+
+
+# At most this many distinct labels are pivoted into count columns.
+MAX_SPLIT_CLASSES = 1000
+
+
+def best_split_gains(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
+    """Best single split ``feature <= threshold`` of every feature by Gini gain.
+
+    Candidate thresholds are the distinct non-null values of a feature except
+    its largest.  Rows are counted per (feature, value), one count column
+    per class (map-side partial aggregation collapses a hot value early);
+    running totals over the global (feature, value) order give the class
+    counts at or below each threshold, without a window per feature.  For a
+    split with left class counts l_i and right counts r_i,
+
+        gain = (1 - sum t_i^2 / n^2) - (L (1 - sum l_i^2 / L^2) + R (1 - sum r_i^2 / R^2)) / n
+
+    where t_i = l_i + r_i, L = sum l_i, R = sum r_i and n = L + R.  Ties of
+    gain go to the smaller threshold.  One row per feature with at least two
+    distinct values: feature, threshold, gain, n_left, n_right, and
+    gain_rank (1 = largest gain, ties by feature name).
+    """
+    labelled = rows.where(F.col(label).isNotNull())
+    classes = sorted(r[0] for r in labelled.select(label).distinct().limit(MAX_SPLIT_CLASSES + 1).collect())
+    if len(classes) > MAX_SPLIT_CLASSES:
+        raise ValueError(f"more than {MAX_SPLIT_CLASSES} distinct values in {label}")
+    k = range(len(classes))
+    long = labelled.select(F.col(label).alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("_kv"))
+    long = long.select("_y", "_kv.feature", "_kv.value").where(F.col("value").isNotNull())
+    counts = long.groupBy("feature", "value").agg(
+        *[F.count(F.when(F.col("_y") == F.lit(c), 1)).alias(f"n{i}") for i, c in enumerate(classes)])
+    cum = running_totals(counts, [F.col("feature"), F.col("value")], {f"c{i}": F.col(f"n{i}") for i in k})
+    # One row per feature: the counts before its first value, and its totals.
+    ends = cum.groupBy("feature").agg(*[F.min(F.col(f"c{i}") - F.col(f"n{i}")).alias(f"b{i}") for i in k],
+                                      *[F.max(f"c{i}").alias(f"m{i}") for i in k])
+    per = cum.join(F.broadcast(ends), "feature").select(
+        "feature", F.col("value").alias("threshold"),
+        *[(F.col(f"c{i}") - F.col(f"b{i}")).alias(f"l{i}") for i in k],
+        *[(F.col(f"m{i}") - F.col(f"b{i}")).alias(f"t{i}") for i in k])
+
+    def total(expr):
+        return sum((expr(i) for i in k), F.lit(0).cast("bigint"))
+
+    nl = total(lambda i: F.col(f"l{i}"))
+    nr = total(lambda i: F.col(f"t{i}") - F.col(f"l{i}"))
+    sl = total(lambda i: F.col(f"l{i}") * F.col(f"l{i}")).cast("double")
+    sr = total(lambda i: (F.col(f"t{i}") - F.col(f"l{i}")) * (F.col(f"t{i}") - F.col(f"l{i}"))).cast("double")
+    st = total(lambda i: F.col(f"t{i}") * F.col(f"t{i}")).cast("double")
+    splits = per.select("feature", "threshold", nl.alias("n_left"), nr.alias("n_right"),
+                        sl.alias("sl"), sr.alias("sr"), st.alias("st")).where(F.col("n_right") > 0)
+    n = (F.col("n_left") + F.col("n_right")).cast("double")
+    L, R = F.col("n_left").cast("double"), F.col("n_right").cast("double")
+    gain = ((F.lit(1.0) - F.col("st") / (n * n))
+            - (L * (F.lit(1.0) - F.col("sl") / (L * L)) + R * (F.lit(1.0) - F.col("sr") / (R * R))) / n)
+    scored = splits.select("feature", "threshold", gain.alias("gain"), "n_left", "n_right")
+    best = (scored.groupBy("feature")
+            .agg(F.min_by(F.struct("threshold", "gain", "n_left", "n_right"),
+                          F.struct((-F.col("gain")).alias("g"), F.col("threshold").alias("t"))).alias("b"))
+            .select("feature", "b.*"))
+    # One row per feature: ranking the whole (tiny) result in one window is cheap.
+    order = Window.orderBy(F.col("gain").desc(), F.col("feature"))
+    return best.select("*", F.row_number().over(order).cast("int").alias("gain_rank"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.parsing import PADDED_DECIMAL_PATTERN, all_match, to_doubles
 from tessera.operators.io import quarantine, result_path
 from tessera.operators.sampling import assign_folds, split_parts, with_uniform
-from tessera.operators.stats import (array_moments, chi2_goodness, chi2_independence,
+from tessera.operators.stats import (array_moments, best_split_gains, chi2_goodness, chi2_independence,
                                      equal_width_histogram, least_squares_line, pearson_pair)
 from tessera.sources.tables import read_table
 
@@ -210,6 +210,48 @@ def cover_chi2_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def cover_stump_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best one-split rule "measurement <= threshold" of each measurement by Gini gain on the class.
+
+    The exact core of the split search of the tree models: how well each
+    measurement alone separates the cover classes, ranked.
+    """
+    return best_split_gains(unencoded_frame(spark, data_dir), MEASUREMENTS, "label")
+
+
+def _stump_gain_sql(source_sql: str, features: list[str]) -> str:
+    long = " UNION ALL ".join(f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value, label FROM u"
+                              for f in features)
+    return f"""
+WITH u AS ({source_sql}),
+long AS ({long}),
+counts AS (SELECT feature, value, label, count(*) AS n FROM long
+           WHERE value IS NOT NULL AND label IS NOT NULL GROUP BY ALL),
+cum AS (SELECT feature, value, label, sum(n) OVER (PARTITION BY feature, label ORDER BY value) AS c,
+               sum(n) OVER (PARTITION BY feature, label) AS tot FROM counts),
+th AS (SELECT DISTINCT feature, value AS threshold FROM counts),
+cls AS (SELECT DISTINCT feature, label, tot FROM cum),
+lc AS (SELECT g.feature, g.threshold, g.tot, coalesce(c.c, 0) AS l
+       FROM (SELECT th.feature, th.threshold, cls.label, cls.tot FROM th JOIN cls USING (feature)) g
+       ASOF LEFT JOIN cum c ON g.feature = c.feature AND g.label = c.label AND g.threshold >= c.value),
+sp AS (SELECT feature, threshold, sum(l) AS nl, sum(tot - l) AS nr, CAST(sum(l * l) AS DOUBLE) AS sl,
+              CAST(sum((tot - l) * (tot - l)) AS DOUBLE) AS sr, CAST(sum(tot * tot) AS DOUBLE) AS st
+       FROM lc GROUP BY ALL),
+g AS (SELECT feature, threshold, nl, nr,
+             (1.0 - st / (CAST(nl + nr AS DOUBLE) * CAST(nl + nr AS DOUBLE)))
+             - (CAST(nl AS DOUBLE) * (1.0 - sl / (CAST(nl AS DOUBLE) * CAST(nl AS DOUBLE)))
+                + CAST(nr AS DOUBLE) * (1.0 - sr / (CAST(nr AS DOUBLE) * CAST(nr AS DOUBLE))))
+               / CAST(nl + nr AS DOUBLE) AS gain
+      FROM sp WHERE nr > 0),
+best AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY feature ORDER BY gain DESC, threshold) = 1)
+SELECT feature, threshold, gain, nl AS n_left, nr AS n_right,
+       CAST(row_number() OVER (ORDER BY gain DESC, feature) AS INTEGER) AS gain_rank FROM best
+"""
+
+
+COVER_STUMP_GAIN_SQL = _stump_gain_sql(COVER_UNENCODE_ONEHOT_SQL, MEASUREMENTS)
+
+
 def _chi2_sql(table_sql: str, r: str, c: str, extra: str = "") -> str:
     return f"""
 WITH t AS ({table_sql}),

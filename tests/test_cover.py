@@ -17,6 +17,7 @@ CASES = [
     (cover.cover_corr_pair, cover.COVER_CORR_PAIR_SQL),
     (cover.cover_elevation_histogram, cover.COVER_ELEVATION_HISTOGRAM_SQL),
     (cover.cover_ols_single, cover.COVER_OLS_SINGLE_SQL),
+    (cover.cover_stump_gain, cover.COVER_STUMP_GAIN_SQL),
 ]
 
 

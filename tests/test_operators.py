@@ -96,3 +96,42 @@ def test_alias_chain_closure_brute_force(spark):
             i = path.index(m)
             want[a] = (m, i if i >= 1 else len(path))
     assert got == want
+
+
+def _gini_best(points):
+    """Brute-force best split of (value, label) points: (threshold, gain, n_left, n_right)."""
+    def gini(labels):
+        n = len(labels)
+        return 1.0 - sum((labels.count(c) / n) ** 2 for c in set(labels))
+
+    ys = [y for _, y in points]
+    best = None
+    for t in sorted({v for v, _ in points})[:-1]:
+        left = [y for v, y in points if v <= t]
+        right = [y for v, y in points if v > t]
+        gain = gini(ys) - (len(left) * gini(left) + len(right) * gini(right)) / len(ys)
+        if best is None or gain > best[1] + 1e-12:
+            best = (t, gain, len(left), len(right))
+    return best
+
+
+def test_best_split_gains_brute_force(spark):
+    from tessera.operators.stats import best_split_gains
+
+    rng = random.Random(3)
+    rows = [(float(rng.randint(0, 9)), float(rng.choice([1, 2, 2, 3])), rng.choice([0.0, 1.0, 2.0]))
+            for _ in range(200)]
+    rows += [(None, 5.0, 1.0), (4.0, None, 0.0), (4.0, 2.0, None)] + [rows[0]] * 5
+    rows += [(7.0, 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, label DOUBLE")
+    df = df.withColumn("flat", F.lit(1.0))
+    got = {r.feature: r for r in best_split_gains(df, ["a", "b", "flat"]).collect()}
+    assert set(got) == {"a", "b"}
+    for f, i in (("a", 0), ("b", 1)):
+        pts = [(r[i], r[2]) for r in rows if r[i] is not None and r[2] is not None]
+        t, gain, nl, nr = _gini_best(pts)
+        assert got[f].threshold == t
+        assert math.isclose(got[f].gain, gain, rel_tol=1e-9, abs_tol=1e-12)
+        assert (got[f].n_left, got[f].n_right) == (nl, nr)
+    ranks = sorted(got.values(), key=lambda r: r.gain_rank)
+    assert [r.gain_rank for r in ranks] == [1, 2] and ranks[0].gain >= ranks[1].gain
