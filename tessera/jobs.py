@@ -46,6 +46,20 @@ def _jobs():
     }
 
 
+# Source tables each job reads.
+JOB_TABLES = {
+    "music_rating_model": ["user_plays", "artist_alias_lines"],
+    "music_implicit_recommender": ["user_plays", "artist_alias_lines", "artist_name_lines"],
+    "movie_recommender": ["movie_ratings"],
+    "cover_classifier": ["cover_lines"],
+    "cover_forest_stacking": ["cover_lines"],
+    "spam_filter": ["mail_files"],
+    "network_feature_selection": ["connection_lines"],
+    "spot_itemset": ["visit_lines"],
+    "incident_profile": ["incidents", "severity_types", "event_types", "log_features"],
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     jobs = _jobs()
     parser = argparse.ArgumentParser(prog="tessera.jobs", description="Run one analytics job.")
@@ -57,6 +71,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     from tessera.session import build_session
     spark = build_session()
+    try:
+        require_input(spark, args.data, JOB_TABLES[args.job])
+    except UsageError as err:
+        print(f"tessera.jobs: {err}", file=sys.stderr)
+        return 2
     kwargs = {"out_dir": args.out}
     if args.job in ("music_rating_model", "music_implicit_recommender", "movie_recommender",
                     "cover_classifier", "cover_forest_stacking", "spam_filter", "network_feature_selection"):
