@@ -1,6 +1,7 @@
 """Invariants of the model queries (fits are random, so results are checked by laws)."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -122,3 +123,10 @@ def test_ridge_ols_stability(spark, data01):
     assert all(r.min_coef <= r.mean_coef <= r.max_coef for r in out)
     spread = {m: sum(r.sd_coef for r in out if r.model == m) for m in ("ols", "ridge")}
     assert spread["ridge"] <= spread["ols"]
+
+
+def test_ridge_ols_stability_is_reproducible(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    runs = [sorted(tuple(r) for r in cover_models.cover_ridge_ols_stability(spark, data, n_resamples=3).collect())
+            for _ in range(2)]
+    assert runs[0] == runs[1]
