@@ -106,7 +106,8 @@ def identify(text: Column | str, dictionaries: dict[str, bytes]) -> Column:
                                           ["lang", "score"])
 
     # Bytes beyond ASCII also stand for signs and emoji, so letters are tested on characters.
-    return smallest(F.when(F.col(text).rlike(r"\p{L}") if isinstance(text, str) else text.rlike(r"\p{L}"), text))
+    text = F.col(text) if isinstance(text, str) else text
+    return smallest(F.when(text.rlike(r"\p{L}"), text))
 
 
 def label_languages(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",

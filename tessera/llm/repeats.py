@@ -192,6 +192,15 @@ def _cut(text: Column, runs: Column) -> Column:
     return cut(text, runs)
 
 
+def whole_characters(raw: Column | str) -> Column:
+    """UTF-8 bytes as text, without characters of which only a part is left."""
+    @F.arrow_udf("string")
+    def text(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
+
+    return text(raw)
+
+
 def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = GROUP_LIMIT) -> DataFrame:
     """``docs`` with the columns spans and kept: repeated byte ranges, and the UTF-8 bytes outside them.
 

@@ -161,7 +161,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                     bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
-    """One row (id, fp, component_id) per document; near copies share a component.
+    """One row (id, fp, root, component_id) per document; near copies share ``root``, a fingerprint.
 
     ``component_id`` is the smallest id reachable over fingerprints that
     differ in at most ``max_distance`` bits.  Exact copies share a fingerprint
@@ -174,9 +174,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = connected_components(fingerprint_links(distinct.select("fp"), max_distance, bucket_limit))
     linked = distinct.join(roots, distinct.fp == roots.node).select("fp", "own_id", "root")
     lowest = linked.groupBy("root").agg(F.min("own_id").alias("component_id"))
-    groups = distinct.join(linked.join(lowest, "root").select("fp", "component_id"), "fp", "left").select(
-        "fp", F.coalesce("component_id", "own_id").alias("component_id"))
-    return marked.join(groups, "fp").select(F.col("id").alias(id_col), "fp", "component_id")
+    groups = distinct.join(linked.join(lowest, "root").select("fp", "root", "component_id"), "fp", "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), F.coalesce("component_id", "own_id").alias("component_id"))
+    return marked.join(groups, "fp").select(F.col("id").alias(id_col), "fp", "root", "component_id")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
