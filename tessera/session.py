@@ -8,7 +8,6 @@ folder created for the run.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,9 +82,9 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark)] + [p.strip("/") for p in parts])
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique path under the output root for intermediate tables of one run."""
-    return output_path(spark, "scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+def new_output_path(spark: SparkSession, name: str) -> str:
+    """A path under the output root that no other run uses."""
+    return output_path(spark, name, uuid.uuid4().hex[:12])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -96,16 +95,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local helpers can open a path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_master(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
