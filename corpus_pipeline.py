@@ -8,14 +8,12 @@ back for the next stage, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, language, pieces, repeats, simhash
 from tessera.llm.tables import read_text_table
-from tessera.session import output_path
+from tessera.session import new_output_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -75,7 +73,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``; each run writes to a folder of its own."""
     docs = read_text_table(spark, data_dir, "documents")
-    folder = output_path(spark, "corpus", uuid.uuid4().hex[:12])
+    folder = new_output_path(spark, "corpus")
     for n, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{n}"
         stage(spark, docs, data_dir).write.parquet(path)
