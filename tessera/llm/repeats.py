@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ _ALL = (1 << BAND) - 1
 _POWERS = PowerTable()
 _RUN = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("at", pa.int32()), ("start", pa.int32()),
                   ("n", pa.int32())])
-_BAND = pa.struct([("band", pa.int32()), ("core", pa.int64()), ("left", pa.binary()), ("right", pa.binary())])
+_BAND = pa.struct([("content", pa.int64()), ("band", pa.int32()), ("core", pa.int64()), ("left", pa.binary()), ("right", pa.binary())])
 
 
 def anchor_runs(text: Column | str) -> Column:
@@ -68,25 +69,43 @@ def anchor_runs(text: Column | str) -> Column:
     return runs(text)
 
 
-def _bands(text: Column, at: Column, start: Column, n: Column) -> Column:
-    """A run's windows by distance from the anchor: the hash of their common core and what surrounds it."""
-    @F.arrow_udf("array<struct<band int, core long, left binary, right binary>>")
-    def bands(texts: pa.Array, anchors: pa.Array, starts: pa.Array, counts: pa.Array) -> pa.Array:
+def _packed(text: Column | str) -> Column:
+    """UTF-8 bytes of each text, compressed: texts are shuffled twice, and this halves what that moves."""
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        packer = zstandard.ZstdCompressor(level=3)
+        return pa.array([packer.compress(t.as_buffer()) if t.is_valid else None for t in texts], pa.binary())
+
+    return pack(text)
+
+
+def _unpacked(packed: Column | str) -> Column:
+    @F.arrow_udf("binary")
+    def unpack(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.decompress(t.as_buffer()) for t in texts], pa.binary())
+
+    return unpack(packed)
+
+
+def _bands(packed: Column | str, runs: Column | str) -> Column:
+    """The windows of each run by distance from the anchor: the hash of their common core and what surrounds it."""
+    @F.arrow_udf("array<struct<content long, band int, core long, left binary, right binary>>")
+    def bands(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for t, a, s, n in zip(texts, anchors.to_pylist(), starts.to_pylist(), counts.to_pylist()):
-            raw, base = t.as_buffer().to_pybytes(), s - max(0, s - BAND)
-            a, found = a - s + base, []
-            for band in range((a - base - n + 1) // BAND, (a - base) // BAND + 1):
-                begin = a - band * BAND
-                end = begin - BAND + 1 + LENGTH
-                core = xxhash.xxh3_64_intdigest(raw[begin:end], band)
-                found.append({"band": band, "core": core - (1 << 64) if core >> 63 else core,
-                              "left": raw[max(0, begin - BAND + 1):begin], "right": raw[end:end + BAND - 1]})
-            out.append(found)
+        for t, rows in zip(texts, found):
+            raw, own = zstandard.decompress(t.as_buffer()), []
+            for r in rows.as_py():
+                far = r["at"] - r["start"]
+                for band in range((far - r["n"] + 1) // BAND, far // BAND + 1):
+                    begin = r["at"] - band * BAND
+                    end = begin - BAND + 1 + LENGTH
+                    core = xxhash.xxh3_64_intdigest(raw[begin:end], band)
+                    own.append({"content": r["content"], "band": band, "core": core - (1 << 64) if core >> 63 else core,
+                                "left": raw[max(0, begin - BAND + 1):begin], "right": raw[end:end + BAND - 1]})
+            out.append(own)
         return pa.array(out, pa.list_(_BAND))
 
-    near = F.greatest(start - BAND, F.lit(0))
-    return bands(F.substring(text, near + 1, start - near + n - 1 + LENGTH + BAND), at, start, n)
+    return bands(packed, runs)
 
 
 def _repeated_bits(strings: list[str]) -> list[int]:
@@ -163,13 +182,13 @@ def _crowded_windows(texts: DataFrame) -> DataFrame:
         F.expr(f"shiftleft(1, {BAND - 1} - pmod(offset, {BAND}))").alias("bits"))
 
 
-def _cut(text: Column, runs: Column) -> Column:
-    """Spans of repeated bytes, and the bytes that are left."""
-    @F.arrow_udf("struct<spans array<struct<start int, end int>>, kept binary>")
+def _cut(packed: Column | str, runs: Column | str) -> Column:
+    """Each text unpacked, its spans of repeated bytes, and the bytes that are left."""
+    @F.arrow_udf("struct<text string, spans array<struct<start int, end int>>, kept binary>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for t, rows in zip(texts, found):
-            raw = t.as_buffer().to_pybytes() if t.is_valid else b""
+            raw = zstandard.decompress(t.as_buffer()) if t.is_valid else b""
             change = np.zeros(len(raw) + 1, np.int32)
             for r in rows.as_py() or ():
                 if r["bits"] is None:
@@ -184,12 +203,12 @@ def _cut(text: Column, runs: Column) -> Column:
                             change[begin + LENGTH] -= 1
             inside = np.cumsum(change[:-1]) > 0
             edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-            out.append({"spans": [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()],
+            out.append({"text": raw.decode() if t.is_valid else None, "spans": [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()],
                         "kept": np.frombuffer(raw, np.uint8)[~inside].tobytes()})
-        return pa.array(out, pa.struct([("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+        return pa.array(out, pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                                         ("kept", pa.binary())]))
 
-    return cut(text, runs)
+    return cut(packed, runs)
 
 
 def whole_characters(raw: Column | str) -> Column:
@@ -209,31 +228,36 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
     cut.  Null and short texts have no spans; repeated rows count as other
     places.  Columns of ``docs`` with these names are replaced.
     """
-    raw = docs.select(F.unhex(F.md5(text_col)).alias("key"), F.encode(text_col, "utf-8").alias("text"),
-                      F.col(text_col).alias("chars")).where(F.octet_length("text") >= LENGTH)
-    runs = raw.select("key", F.explode(anchor_runs("chars")).alias("r")).select("key", "r.*")
-    contents = cut_lineage(runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "at", "start", "n")).alias("place")))
-    anchors = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
-    unsettled = contents.join(anchors, "anchor").groupBy("place.key").agg(F.collect_list(F.struct(
-        "content", "place.at", "place.start", "place.n", (F.col("contents") > group_limit).alias("crowded"))).alias("runs"))
-    texts = raw.select("key", "text").join(unsettled, "key").select("key", "text", F.explode("runs").alias("r")).select(
-        "text", "r.*")
-    bands = (texts.where("not crowded")
-             .select("content", F.explode(_bands(F.col("text"), F.col("at"), F.col("start"), F.col("n"))).alias("b"))
-             .select("content", "b.*").distinct())
-    sorted_bands = bands.repartition("core").sortWithinPartitions("core").mapInArrow(
-        _sort_bands, "content long, band int, bits int")
-    partly = sorted_bands.union(_crowded_windows(texts.where("crowded"))).groupBy("content").agg(
+    long = docs.select(F.unhex(F.md5(text_col)).alias("key"), F.col(text_col).alias("text")).where(
+        F.octet_length("text") >= LENGTH)
+    runs = long.select("key", F.explode(anchor_runs("text")).alias("r")).select("key", "r.*")
+    # Counted where they are found, then brought together by anchor; most anchors stand alone and go.
+    counted = runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("times"), F.min(F.struct("key", "at", "start", "n")).alias("place")).repartition("anchor")
+    anchors = counted.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("times").alias("all")).where(
+        F.col("all") > 1).drop("all")
+    contents = cut_lineage(counted.join(anchors, "anchor").drop("anchor"))
+    place = F.struct("content", "place.at", "place.start", "place.n")
+    unsettled = contents.where("contents > 1").groupBy("place.key").agg(
+        F.collect_list(F.when(F.col("contents") <= group_limit, place)).alias("runs"),
+        F.collect_list(F.when(F.col("contents") > group_limit, place)).alias("crowded"))
+    texts = long.select("key", _packed("text").alias("packed")).join(unsettled, "key")
+    bands = texts.where(F.size("runs") > 0).select(F.explode(_bands("packed", "runs")).alias("b")).select(
+        "b.*").repartition("core").distinct()
+    sorted_bands = bands.sortWithinPartitions("core").mapInArrow(_sort_bands, "content long, band int, bits int")
+    crowded = texts.where(F.size("crowded") > 0).select(
+        _unpacked("packed").alias("text"), F.explode("crowded").alias("r")).select("text", "r.*")
+    partly = sorted_bands.union(_crowded_windows(crowded)).groupBy("content").agg(
         F.collect_set(F.struct("band", "bits")).alias("bits"))
     whole = contents.where("times > 1").select("content", F.lit(None).cast("array<struct<band:int,bits:int>>").alias("bits"))
     repeated = whole.union(partly.join(whole, "content", "left_anti"))
     found = runs.join(repeated, "content").groupBy("key").agg(
         F.collect_set(F.struct("at", "start", "n", "bits")).alias("_runs")).withColumnRenamed("key", "_key")
     kept = [c for c in docs.columns if c not in ("spans", "kept") or c == text_col]
-    return (docs.select(*kept, F.unhex(F.md5(text_col)).alias("_key")).join(found, "_key", "left")
-            .select(*kept, _cut(F.encode(text_col, "utf-8"), F.col("_runs")).alias("_cut"))
-            .select(*kept, "_cut.spans", "_cut.kept"))
+    others = [c for c in kept if c != text_col]
+    own = docs.select(*others, F.unhex(F.md5(text_col)).alias("_key"), _packed(text_col).alias("_packed"))
+    cut = own.join(found, "_key", "left").select(*others, _cut("_packed", "_runs").alias("_cut"))
+    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans", "_cut.kept")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
