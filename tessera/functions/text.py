@@ -21,7 +21,8 @@ from tessera.functions.parsing import PUNCT_PATTERN
 # Java's '.' stops at line terminators, so this finds a body on one line.
 BODY_PATTERN = r"<body>.*</body>"
 # '<', then '!--', a letter or '/'+letter, then anything but '>', then '>'.
-TAG_PATTERN = r"<(?:!--|[A-Za-z]|/[A-Za-z])+[^>]*>"
+# No group repeats: Java's matcher recurses on those, and a long tag would overflow its stack.
+TAG_PATTERN = r"<(?:!--|/?[A-Za-z])[^>]*>"
 # Runs of Unicode white space separate terms.
 UNICODE_SPACE_PATTERN = r"(?U)\s+"
 

@@ -74,11 +74,11 @@ def auc_rank_sum(df: DataFrame, score_col: str, label_col: str) -> DataFrame:
     counts = _score_counts(df, score_col, label_col)
     below = running_totals(counts, [F.col("score").asc()], {"neg_below": F.col("neg")}, inclusive=False)
     agg = below.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-                    F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"))
+                    F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("wins"))
     ok = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return agg.select(F.coalesce(F.col("n_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
                       F.coalesce(F.col("n_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
-                      F.when(ok, F.col("wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+                      F.when(ok, F.col("wins") / F.col("n_pos") / F.col("n_neg")).alias("auc"))
 
 
 def threshold_confusion(df: DataFrame, prob_col: str, label_col: str, thresholds: list[float]) -> DataFrame:

@@ -56,8 +56,9 @@ class IdMapping:
 
     def encode(self, df: DataFrame) -> DataFrame:
         if self.direct:
-            return (df.withColumn("_uid", F.col(self.user).cast("int"))
-                    .withColumn("_iid", F.col(self.item).cast("int")))
+            # An id beyond 32 bits was not in the ratings: it becomes null, as in the mapped case.
+            return (df.withColumn("_uid", F.col(self.user).try_cast("int"))
+                    .withColumn("_iid", F.col(self.item).try_cast("int")))
         out = df.join(self.users, self.user, "left").withColumnRenamed(f"{self.user}_ix", "_uid")
         return out.join(self.items, self.item, "left").withColumnRenamed(f"{self.item}_ix", "_iid")
 
@@ -75,12 +76,14 @@ class IdMapping:
 
 
 def als_blocks(df: DataFrame) -> int:
-    """User and item block count for ALS: one per shuffle partition of the session.
+    """User and item block count for ALS: ``spark.tessera.als.blocks``, or one block per million ratings.
 
-    Every ALS step runs one task per block, so a fixed small count would cap
-    a fit at that many tasks however large the cluster is.
+    Every ALS step runs one task per block, but ratings are grouped by (user
+    block, item block), so the count must stay far below the shuffle
+    partitions of a large cluster.  It lies between 8 and 1,000.
     """
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = df.sparkSession.conf.get("spark.tessera.als.blocks", None)
+    return int(asked) if asked else min(max(8, df.count() // 1_000_000), 1000)
 
 
 def als(rank: int, max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,

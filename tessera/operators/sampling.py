@@ -1,15 +1,16 @@
 """Random splits, folds and samples.
 
-Row-level randomness uses ``rand(seed)``, drawn where the rows are read so
-that the draw does not depend on shuffle order: the same seed and input give
-the same assignment.  Exact repeats of a row draw independently, so a group
-of copies cannot push a whole part off its share.
+A row read from a file draws from a hash of the seed, the file's name and the
+row's place in it: the same seed and input give the same assignment, however
+the files are cut into partitions.  Exact repeats of a row draw independently,
+so a group of copies cannot push a whole part off its share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,16 @@ UNIFORM = "_u"
 
 
 def with_uniform(df: DataFrame, seed: int, name: str = UNIFORM) -> DataFrame:
-    """Attach a uniform draw in [0, 1) to every row."""
-    return df.withColumn(name, F.rand(seed))
+    """Attach a uniform draw in [0, 1) to every row.
+
+    Rows of joins, aggregates and in-memory data have no place in a file; they
+    draw by their partition.
+    """
+    try:
+        place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        return df.withColumn(name, F.pmod(place, F.lit(1 << 52)).cast("double") / float(1 << 52))
+    except AnalysisException:
+        return df.withColumn(name, F.rand(seed))
 
 
 def weighted_part(u: Column, weights: Sequence[float], names: Sequence[str]) -> Column:
@@ -46,9 +55,3 @@ def assign_folds(df: DataFrame, k: int, seed: int, fold_col: str = "fold") -> Da
     if UNIFORM not in df.columns:
         df = with_uniform(df, seed)
     return df.withColumn(fold_col, F.least(F.floor(F.col(UNIFORM) * k), F.lit(k - 1)).cast("int")).drop(UNIFORM)
-
-
-def hash_uniform(*cols: Column, seed: int = 0) -> Column:
-    """A deterministic pseudo-random number in [0, 1) from the values of ``cols``."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)

@@ -108,7 +108,7 @@ def chi2_independence(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
     cols = cells.groupBy(col_col).agg(F.sum("o").alias("ct"))
     joined = cells.join(rows, row_col).join(cols, col_col)
     totals = joined.agg(F.sum("o").alias("n"),
-                        F.sum(F.col("o") * F.col("o") / (F.col("rt") * F.col("ct"))).alias("q"),
+                        F.sum(F.col("o").cast("double") / F.col("rt") * F.col("o") / F.col("ct")).alias("q"),
                         F.count_distinct(row_col).alias("r"), F.count_distinct(col_col).alias("c"))
     stat = F.col("q") * F.col("n") - F.col("n")
     dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("int")

@@ -87,7 +87,7 @@ WITH v AS (
   FROM v WHERE label IS NOT NULL
 )
 SELECT path, label,
-       regexp_replace(regexp_replace(regexp_replace(t, '<(?:!--|[A-Za-z]|/[A-Za-z])+[^>]*>', ' ', 'g'),
+       regexp_replace(regexp_replace(regexp_replace(t, '<(?:!--|/?[A-Za-z])[^>]*>', ' ', 'g'),
                                      '[-=]', '', 'g'), '[!-/:-@\[-`{-~]', '', 'g') AS clean_text
 FROM b
 """

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import PUNCT_PATTERN
 from tessera.operators.io import result_path, write_table
-from tessera.operators.joins import join_small
 from tessera.operators.ranking import with_row_number
 from tessera.operators.stats import equal_width_histogram
 from tessera.session import cut_lineage
@@ -98,7 +97,7 @@ def set_lift(sets: DataFrame, n_tx: int) -> DataFrame:
              .withColumn("set_id", F.monotonically_increasing_id())
              .repartition(parts, "set_id"))
     exploded = multi.select("set_id", F.posexplode("items").alias("pos", "item"))
-    matched = join_small(exploded, singles, "item", "left")
+    matched = exploded.join(singles, "item", "left")
     probs = (matched.groupBy("set_id")
              .agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("p", F.lit(1.0)).alias("p")))).alias("ps")))
     ind = F.aggregate("ps", F.lit(1.0), lambda acc, x: acc * x["p"])

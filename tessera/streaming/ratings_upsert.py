@@ -1,16 +1,10 @@
 """Keep the current-ratings table up to date from a stream of rating events.
 
-Each micro-batch is validated and reduced to one aggregate per (user, movie)
-(the latest (rated_at, rating) and the event count), then merged into the
-table.  The merge of aggregates is associative and commutative, so batch
-cuts and late rows do not change the result: a late row never replaces a
-pair whose stored rated_at is larger.
-
-Exactly-once: the stream's checkpoint records which input files each batch
-read.  Batch ``b`` reads table version ``b - 1`` and writes version ``b``
-with overwrite, so a batch that is re-run after a failure rewrites the same
-version instead of counting its events twice.  Readers take the newest
-version that has a commit marker.
+The stream appends events to an event log with Spark's parquet file sink.  Its
+checkpoint records which input files were read and the log which files belong
+to it, so a restart neither loses an event nor counts one twice.  When the
+stream has caught up, the table is rebuilt from the log: the latest rating of
+every (user, movie), whatever order the events came in.
 """
 
 from __future__ import annotations
@@ -19,70 +13,38 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tessera.plans.movies import current_ratings, merge_current, validate
+from tessera.operators.io import write_and_reload
+from tessera.plans.movies import current_ratings, validate
 from tessera.session import output_path
 from tessera.sources.tables import SCHEMAS, table_path
 
-_EMPTY = ("user_id BIGINT, movie_id BIGINT, rating DOUBLE, rated_at BIGINT, bucket INT, n_events BIGINT")
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root = _hadoop_fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
 
-def read_current(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The newest committed version of the table (older than ``before`` when given)."""
-    versions = [v for v in committed_versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], _EMPTY)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/v={versions[-1]}")
-
-
-def upsert_batch(table_dir: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updates = current_ratings(validate(batch).where(F.col("reason").isNull()))
-        merged = merge_current(read_current(spark, table_dir, before=batch_id), updates)
-        merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/v={batch_id}")
-    return run
-
-
-def start_upsert(spark: SparkSession, source_path: str, table_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the streaming upsert from parquet files under ``source_path``."""
+def start_log(spark: SparkSession, source_path: str, log_dir: str, checkpoint: str,
+              max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start appending the events of parquet files under ``source_path`` to the log."""
     reader = spark.readStream.schema(SCHEMAS["movie_ratings"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source_path)
-    writer = (events.writeStream.foreachBatch(upsert_batch(table_dir))
-              .option("checkpointLocation", checkpoint))
+    writer = reader.parquet(source_path).writeStream.format("parquet").option("path", log_dir).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def merge_log(spark: SparkSession, log_dir: str, table_dir: str) -> DataFrame:
+    """Replace the current-ratings table with the state of the whole log, and return it."""
+    events = validate(spark.read.schema(SCHEMAS["movie_ratings"]).parquet(log_dir))
+    return write_and_reload(current_ratings(events.where(F.col("reason").isNull())), table_dir)
+
+
 def movie_ratings_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the rating events into the current-ratings table and return the table when caught up."""
-    source = table_path(data_dir, "movie_ratings")
+    # A stream reads folders and patterns only; the pattern also names a table that is a single file.
+    source = table_path(data_dir, "movie_ratings[.]parquet").removesuffix(".parquet")
     # One checkpoint per source: a stream's progress belongs to the files it reads.
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     base = out_dir.rstrip("/") if out_dir else output_path(spark, "ratings_stream", tag)
-    table_dir, checkpoint = f"{base}/current_ratings", f"{base}/_checkpoint"
-    query = start_upsert(spark, source, table_dir, checkpoint)
-    query.awaitTermination()
-    return read_current(spark, table_dir)
+    start_log(spark, source, f"{base}/events", f"{base}/_checkpoint").awaitTermination()
+    return merge_log(spark, f"{base}/events", f"{base}/current_ratings")

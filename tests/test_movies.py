@@ -33,15 +33,29 @@ def test_stream_restart_equals_batch(spark, data01):
     events = spark.read.parquet(os.path.join(data01, "movie_ratings.parquet"))
     # Cut the events into shuffled files, so late rows arrive in later batches.
     parts = events.withColumn("_f", F.floor(F.rand(3) * 6)).cache()
-    table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
+    table, log, ckpt = (os.path.join(work, name) for name in ("table", "log", "ckpt"))
     for f in range(3):
         parts.where(F.col("_f") == f).drop("_f").write.mode("append").parquet(src)
-    ratings_upsert.start_upsert(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    ratings_upsert.start_log(spark, src, log, ckpt, max_files_per_trigger=1).awaitTermination()
+    ratings_upsert.merge_log(spark, log, table)
     # Restart after more files have arrived: nothing lost, nothing counted twice.
     for f in range(3, 6):
         parts.where(F.col("_f") == f).drop("_f").write.mode("append").parquet(src)
-    ratings_upsert.start_upsert(spark, src, table, ckpt, max_files_per_trigger=2).awaitTermination()
-    ratings_upsert.start_upsert(spark, src, table, ckpt).awaitTermination()
-    got = ratings_upsert.read_current(spark, table)
+    ratings_upsert.start_log(spark, src, log, ckpt, max_files_per_trigger=2).awaitTermination()
+    ratings_upsert.start_log(spark, src, log, ckpt).awaitTermination()
+    got = ratings_upsert.merge_log(spark, log, table)
     want = movies.current_frame(spark, data01)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_query_on_one_file_twice(spark, data01, tmp_path):
+    want = movies.current_frame(spark, data01)
+    for _ in range(2):
+        got = ratings_upsert.movie_ratings_stream_upsert(spark, data01, str(tmp_path))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_recommender_job_uses_the_written_baseline(spark, data01, tmp_path):
+    best = movies.movie_recommender_job(spark, data01, str(tmp_path)).where("best").collect()
+    base = spark.read.parquet(f"{tmp_path}/mean_baseline_rmse").where("eval_set = 'test'").first().rmse
+    assert len(best) == 1 and abs(best[0].improvement - (1 - best[0].test_rmse / base)) < 1e-9
