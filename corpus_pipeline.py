@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     A character that is cut in half goes whole; ``n_chars`` follows the text.
     """
     cut = repeats.remove_repeats(docs.withColumnRenamed("text", "_text"), "_text")
-    kept = cut.withColumn("text", F.when(F.size("spans") == 0, F.col("_text")).otherwise(repeats.whole_characters("kept")))
+    kept = cut.withColumn("text", F.when(F.size("spans") == 0, F.col("_text")).otherwise(F.col("kept_text")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.size("spans") == 0, F.col("n_chars")).otherwise(
             F.length("text")).cast(docs.schema["n_chars"].dataType))

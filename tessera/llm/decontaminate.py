@@ -69,18 +69,24 @@ def fingerprints(text: Column | str, lengths: list[int]) -> Column:
     return winnow(text)
 
 
-def window_hashes(text: Column | str, lengths: list[int]) -> Column:
-    """Every window of each text: (start, length, print, hash)."""
+def window_hashes(text: Column | str, lengths: list[int], prints: Column | None = None) -> Column:
+    """The windows of each text: (start, length, print, hash); with ``prints``, only those of its fingerprints."""
     kind = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("print", pa.int64()), ("hash", pa.int64())])
 
     @F.arrow_udf("array<struct<start int, length int, print long, hash long>>")
-    def windows(texts: pa.Array) -> pa.Array:
-        out = []
+    def windows(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        out, done = [], 0
         for block in byte_blocks(texts):
             words, first = _words(block)
-            found = []
+            found, rows = [], len(first) - 1
+            own = wanted.slice(done, rows)
+            some = None if own.null_count == rows else np.unique(own.flatten().to_numpy())
+            done += rows
             for length in lengths:
                 at, row, prints = _windows(words, first, length)
+                if some is not None:
+                    near = np.isin(prints.view(np.int64), some)
+                    at, row, prints = at[near], row[near], prints[near]
                 found.append((row, at - first[row], np.full(len(row), length), prints, gram_hash(words, length)[at]))
             row, start, size, prints, hashes = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, np.int64),) * 5
             order = np.argsort(row, kind="stable")
@@ -89,7 +95,7 @@ def window_hashes(text: Column | str, lengths: list[int]) -> Column:
             out.append(_lists(pa.StructArray.from_arrays(fields, fields=list(kind)), row[order], len(first) - 1))
         return pa.chunked_array(out, pa.list_(kind)).combine_chunks() if out else pa.array([], pa.list_(kind))
 
-    return windows(text)
+    return windows(text, F.lit(None).cast("array<long>") if prints is None else prints)
 
 
 def word_count(text: Column | str) -> Column:
@@ -135,7 +141,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
            .join(passages.select("print").distinct(), "print", "left_semi")
            .groupBy("key").agg(F.collect_set("print").alias("prints")))
     hits = cut_lineage(
-        keyed.join(met, "key").select("key", "prints", F.explode(window_hashes("text", lengths)).alias("w"))
+        keyed.join(met, "key").select("key", "prints", F.explode(window_hashes("text", lengths, F.col("prints"))).alias("w"))
         .where(F.array_contains("prints", F.col("w.print"))).select("key", "w.*")
         .join(passages.select("print", "hash").distinct(), ["print", "hash"], "left_semi").distinct())
     spans = hits.groupBy("key").agg(F.collect_set(F.struct("start", "length")).alias("windows")).select(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.suffix_array import suffix_array
 from tessera.llm.tables import read_text_table
-from tessera.llm.text_blocks import PowerTable, byte_blocks, mixed, prefix_hash, span_hash, window_argmin
+from tessera.llm.text_blocks import PowerTable, as_array, byte_blocks, mixed, prefix_hash, span_hash, window_argmin
 from tessera.session import cut_lineage
 
 LENGTH = 400
@@ -42,7 +42,7 @@ def anchor_runs(text: Column | str) -> Column:
     @F.arrow_udf("array<struct<anchor long, content long, at int, start int, n int>>")
     def runs(texts: pa.Array) -> pa.Array:
         out = []
-        for data, offsets in byte_blocks(texts, 1 << 19):
+        for data, offsets in byte_blocks(texts):
             windows = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
             row = np.repeat(np.arange(len(windows)), windows)
             start = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows - offsets[:-1], windows)
@@ -87,23 +87,24 @@ def _unpacked(packed: Column | str) -> Column:
     return unpack(packed)
 
 
+def _text_bands(packed: pa.BinaryScalar, runs: pa.ListScalar) -> list[dict]:
+    raw, out = zstandard.decompress(packed.as_buffer()), []
+    for r in runs.as_py():
+        far = r["at"] - r["start"]
+        for band in range((far - r["n"] + 1) // BAND, far // BAND + 1):
+            begin = r["at"] - band * BAND
+            end = begin - BAND + 1 + LENGTH
+            core = xxhash.xxh3_64_intdigest(raw[begin:end], band)
+            out.append({"content": r["content"], "band": band, "core": core - (1 << 64) if core >> 63 else core,
+                        "left": raw[max(0, begin - BAND + 1):begin], "right": raw[end:end + BAND - 1]})
+    return out
+
+
 def _bands(packed: Column | str, runs: Column | str) -> Column:
     """The windows of each run by distance from the anchor: the hash of their common core and what surrounds it."""
     @F.arrow_udf("array<struct<content long, band int, core long, left binary, right binary>>")
     def bands(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for t, rows in zip(texts, found):
-            raw, own = zstandard.decompress(t.as_buffer()), []
-            for r in rows.as_py():
-                far = r["at"] - r["start"]
-                for band in range((far - r["n"] + 1) // BAND, far // BAND + 1):
-                    begin = r["at"] - band * BAND
-                    end = begin - BAND + 1 + LENGTH
-                    core = xxhash.xxh3_64_intdigest(raw[begin:end], band)
-                    own.append({"content": r["content"], "band": band, "core": core - (1 << 64) if core >> 63 else core,
-                                "left": raw[max(0, begin - BAND + 1):begin], "right": raw[end:end + BAND - 1]})
-            out.append(own)
-        return pa.array(out, pa.list_(_BAND))
+        return as_array(map(_text_bands, texts, found), pa.list_(_BAND))
 
     return bands(packed, runs)
 
@@ -182,46 +183,45 @@ def _crowded_windows(texts: DataFrame) -> DataFrame:
         F.expr(f"shiftleft(1, {BAND - 1} - pmod(offset, {BAND}))").alias("bits"))
 
 
+def _text_cut(packed: pa.BinaryScalar, runs: pa.ListScalar) -> dict:
+    raw = zstandard.decompress(packed.as_buffer()) if packed.is_valid else b""
+    change = np.zeros(len(raw) + 1, np.int32)
+    for r in runs.as_py() or ():
+        if r["bits"] is None:
+            change[r["start"]] += 1
+            change[r["start"] + r["n"] - 1 + LENGTH] -= 1
+            continue
+        for b in r["bits"]:
+            for i in range(BAND):
+                begin = r["at"] - b["band"] * BAND - BAND + 1 + i
+                if b["bits"] >> i & 1 and r["start"] <= begin < r["start"] + r["n"]:
+                    change[begin] += 1
+                    change[begin + LENGTH] -= 1
+    inside = np.cumsum(change[:-1]) > 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+    kept = np.frombuffer(raw, np.uint8)[~inside].tobytes()
+    return {"text": raw.decode() if packed.is_valid else None,
+            "spans": [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()],
+            "kept": kept, "kept_text": kept.decode("utf-8", "ignore")}
+
+
 def _cut(packed: Column | str, runs: Column | str) -> Column:
     """Each text unpacked, its spans of repeated bytes, and the bytes that are left."""
-    @F.arrow_udf("struct<text string, spans array<struct<start int, end int>>, kept binary>")
+    kind = pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                      ("kept", pa.binary()), ("kept_text", pa.string())])
+
+    @F.arrow_udf("struct<text string, spans array<struct<start int, end int>>, kept binary, kept_text string>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for t, rows in zip(texts, found):
-            raw = zstandard.decompress(t.as_buffer()) if t.is_valid else b""
-            change = np.zeros(len(raw) + 1, np.int32)
-            for r in rows.as_py() or ():
-                if r["bits"] is None:
-                    change[r["start"]] += 1
-                    change[r["start"] + r["n"] - 1 + LENGTH] -= 1
-                    continue
-                for band, bits in ((b["band"], b["bits"]) for b in r["bits"]):
-                    for i in range(BAND):
-                        begin = r["at"] - band * BAND - BAND + 1 + i
-                        if bits >> i & 1 and r["start"] <= begin < r["start"] + r["n"]:
-                            change[begin] += 1
-                            change[begin + LENGTH] -= 1
-            inside = np.cumsum(change[:-1]) > 0
-            edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-            out.append({"text": raw.decode() if t.is_valid else None, "spans": [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()],
-                        "kept": np.frombuffer(raw, np.uint8)[~inside].tobytes()})
-        return pa.array(out, pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                                        ("kept", pa.binary())]))
+        return as_array(map(_text_cut, texts, found), kind)
 
     return cut(packed, runs)
 
 
-def whole_characters(raw: Column | str) -> Column:
-    """UTF-8 bytes as text, without characters of which only a part is left."""
-    @F.arrow_udf("string")
-    def text(values: pa.Array) -> pa.Array:
-        return pa.array([None if v is None else v.decode("utf-8", "ignore") for v in values.to_pylist()], pa.string())
-
-    return text(raw)
-
-
 def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """``docs`` with the columns spans and kept: repeated byte ranges, and the UTF-8 bytes outside them.
+    """``docs`` with the columns spans, kept and kept_text.
+
+    ``spans`` are the repeated byte ranges, ``kept`` the UTF-8 bytes outside
+    them, and ``kept_text`` these as text, without characters cut in half.
 
     A byte is repeated when a string of ``LENGTH`` bytes around it also starts
     at another place of any text, the same one included.  All such places are
@@ -253,11 +253,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
     repeated = whole.union(partly.join(whole, "content", "left_anti"))
     found = runs.join(repeated, "content").groupBy("key").agg(
         F.collect_set(F.struct("at", "start", "n", "bits")).alias("_runs")).withColumnRenamed("key", "_key")
-    kept = [c for c in docs.columns if c not in ("spans", "kept") or c == text_col]
+    kept = [c for c in docs.columns if c not in ("spans", "kept", "kept_text") or c == text_col]
     others = [c for c in kept if c != text_col]
     own = docs.select(*others, F.unhex(F.md5(text_col)).alias("_key"), _packed(text_col).alias("_packed"))
     cut = own.join(found, "_key", "left").select(*others, _cut("_packed", "_runs").alias("_cut"))
-    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans", "_cut.kept")
+    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans", "_cut.kept",
+                      "_cut.kept_text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

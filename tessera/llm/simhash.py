@@ -72,7 +72,7 @@ def fingerprint(text: Column | str, shingle: int = SHINGLE_WORDS) -> Column:
     """
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        parts = [_block_fingerprints(*block, shingle) for block in byte_blocks(texts, 1 << 20)]
+        parts = [_block_fingerprints(*block, shingle) for block in byte_blocks(texts)]
         return pa.array(np.concatenate(parts or [np.empty(0, np.uint64)]).view(np.int64))
 
     return simhash(text)

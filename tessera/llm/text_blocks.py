@@ -9,12 +9,13 @@ block of its own and is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 # A-Z become a-z; every other byte stays.
@@ -46,6 +47,12 @@ def byte_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.n
         first = last
 
 
+def as_array(rows: Iterable, kind: pa.DataType) -> pa.Array:
+    """An Arrow array of Python values, converted a few rows at a time so that few are held as objects."""
+    parts = [pa.array(part, kind) for part in batched(rows, 200)]
+    return pa.chunked_array(parts, kind).combine_chunks() if parts else pa.array([], kind)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the index of each text's first word (one more entry at the end)."""
     inside = np.zeros(len(data) + 1, np.bool_)
