@@ -10,6 +10,7 @@ model's own segmentation.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -23,7 +24,7 @@ from tessera.llm.tables import read_text_table
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-MEMO_ENTRIES = 300_000
+MEMO_ENTRIES = 200_000
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 
 
@@ -37,13 +38,14 @@ class PieceTransducer:
     def __init__(self, model: bytes):
         proto = model_format.ModelProto()
         proto.ParseFromString(model)
+        self.digest = hashlib.sha256(model).hexdigest()
         rules = proto.normalizer_spec
         if proto.trainer_spec.model_type != _BPE or not proto.trainer_spec.byte_fallback or rules.precompiled_charsmap:
             raise ValueError("only merge-based models with byte fallback and no character map are supported")
         self.prefix, self.squeeze = rules.add_dummy_prefix, rules.remove_extra_whitespaces
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == _NORMAL}
         self.texts = [p.piece if p.type == _NORMAL else "" for p in proto.pieces]
-        self.scores = [p.score for p in proto.pieces]
+        self.score_of = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
         self.bytes = [0] * 256
         for i, p in enumerate(proto.pieces):
             if p.type == _BYTE:
@@ -51,67 +53,81 @@ class PieceTransducer:
         if any(BLANK in t.lstrip(BLANK) for t in self.texts):
             raise ValueError("a piece runs across a word boundary")
         self.starts = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
-        self.joins: dict[tuple[int, int], bool] = {}
+        self.joins: dict[int, bool] = {}
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
             text = re.sub(" +", " ", text).strip(" ")
         return ((" " if self.prefix and text else "") + text).replace(" ", BLANK)
 
-    def _merged(self, text: str) -> list[str]:
-        """The characters of a short text after all merges, best score first."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[self.ids[a + b]], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.ids), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-
     def _allowed(self, left: int, right: int) -> bool:
         """Weight of the pair acceptor: True for zero, False for infinity.
 
-        -1 on the left stands for the start or a byte: any piece fits that its
-        own characters merge into.
+        The characters of both pieces are merged, best score first, until a
+        merge crosses the boundary or none is left.  -1 on the left stands for
+        the start or a byte, which nothing merges with.
         """
-        if len(self.joins) > 1_000_000:
+        if len(self.joins) > 3 * MEMO_ENTRIES:
             self.joins.clear()
-        pair = [self.texts[i] for i in (left, right) if i >= 0]
-        found = self.joins[left, right] = self._merged("".join(pair)) == pair
-        return found
+        before = self.texts[left] if left >= 0 else ""
+        parts, bound, score = [*before, *self.texts[right]], len(before), self.score_of.get
+        while True:
+            best, at, last = None, -1, parts[0]
+            for i in range(1, len(parts)):
+                part = parts[i]
+                found = score(last + part)
+                if found is not None and (best is None or found > best):
+                    best, at = found, i
+                last = part
+            if best is None or at == bound:
+                break
+            parts[at - 1:at + 1] = [parts[at - 1] + parts[at]]
+            bound -= at < bound
+        fits = self.joins[left << 20 | right] = best is None and len(parts) == 1 + (left >= 0)
+        return fits
+
+    def _arcs(self, text: str, at: int) -> list[tuple[int, int]]:
+        """Ends and ids of all pieces that start at ``at``, the longest last; -1 for a character without a piece."""
+        ids, starts, end, n, out = self.ids, self.starts, at + 1, len(text), []
+        if text[at] not in ids:
+            return [(end, -1)]
+        while end <= n and (part := text[at:end]) in starts:
+            if part in ids:
+                out.append((end, ids[part]))
+            end += 1
+        return out
 
     def path(self, text: str) -> list[int]:
         """Ids along the shortest path through the transducer composed with normalised ``text``.
 
-        Every prefix has at most one path of finite weight, so each position
-        keeps its last piece only.
+        Longer pieces are tried first.  Only one path has a finite weight, so
+        the first one to reach the end is the shortest, and a position that
+        once led nowhere never has to be tried again.
         """
-        n = len(text)
-        last: list[int | None] = [None] * (n + 1)
-        back = [0] * (n + 1)
-        last[0] = -1
-        ids, starts, joins = self.ids, self.starts, self.joins
-        for at in range(n):
-            left = last[at]
-            if left is None:
-                continue
-            if text[at] not in ids:
-                last[at + 1], back[at + 1] = -1, at
-                continue
-            end = at + 1
-            while end <= n and (part := text[at:end]) in starts:
-                if last[end] is None and (piece := ids.get(part)) is not None:
-                    fits = joins.get((left, piece))
-                    if fits or fits is None and self._allowed(left, piece):
-                        last[end], back[end] = piece, at
-                end += 1
-        out, at = [], n
-        while at:
-            piece = last[at]
-            out += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[back[at]:at].encode())]
-            at = back[at]
-        return out[::-1]
+        n, at, left = len(text), 0, -1
+        arcs, joins, dead = [self._arcs(text, 0)] if text else [], self.joins, set()
+        line = [(0, -1)]
+        while at < n:
+            here = arcs[-1]
+            while here:
+                end, piece = here.pop()
+                if end in dead:
+                    continue
+                fits = piece < 0 or joins.get(left << 20 | piece)
+                if fits or fits is None and self._allowed(left, piece):
+                    at, left = end, piece
+                    line.append((end, piece))
+                    arcs.append(self._arcs(text, end) if end < n else [])
+                    break
+            else:
+                dead.add(at)
+                arcs.pop(), line.pop()
+                at, left = line[-1]
+        out, begin = [], 0
+        for end, piece in line[1:]:
+            out += [piece] if piece >= 0 else [self.bytes[b] for b in text[begin:end].encode()]
+            begin = end
+        return out
 
 
 class _Memo(dict):
@@ -128,44 +144,60 @@ class _Memo(dict):
         return found
 
 
+# Words met so far by the worker process, for the model it used last: tasks that follow start warm.
+_WARM: dict[str, _Memo] = {}
+
+
+def _memo_of(transducer: PieceTransducer) -> _Memo:
+    if transducer.digest not in _WARM:
+        _WARM.clear()
+        _WARM[transducer.digest] = _Memo(transducer)
+    return _WARM[transducer.digest]
+
+
 # No piece runs across a word boundary, so the path through a text is that of its words.
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 
 
-def encode(text: Column | str, transducer: PieceTransducer) -> Column:
-    """The ids of each text; none for a null or empty one."""
-    memo: list[_Memo] = []
+def _encoded(texts: pa.Array, transducer: PieceTransducer) -> pa.ListArray:
+    memo = _memo_of(transducer)
+    packed = [b"".join(map(memo.__getitem__, _WORD.findall(transducer.normalise(t.as_py() or "")))) for t in texts]
+    offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        if not memo:
-            memo.append(_Memo(transducer))
-        packed = [b"".join(map(memo[0].__getitem__, _WORD.findall(transducer.normalise(t.as_py() or "")))) for t in texts]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return ids(text)
+def _decoded(arrays: pa.ListArray, transducer: PieceTransducer) -> list[str | None]:
+    written = [t.replace(BLANK, " ").encode() for t in transducer.texts]
+    for value, piece in enumerate(transducer.bytes):
+        written[piece] = bytes([value])
+    out = []
+    for value in arrays:
+        if not value.is_valid:
+            out.append(None)
+            continue
+        text = b"".join(map(written.__getitem__, value.values.to_numpy(zero_copy_only=False).tolist()))
+        out.append(text[int(transducer.prefix and text[:1] == b" "):].decode("utf-8", "replace"))
+    return out
+
+
+def encode(text: Column | str, transducer: PieceTransducer) -> Column:
+    """The ids of each text; none for a null or empty one."""
+    return F.arrow_udf(lambda texts: _encoded(texts, transducer), "array<int>")(text)
 
 
 def decode(ids: Column | str, transducer: PieceTransducer) -> Column:
     """The text of each array of ids; broken byte sequences become replacement characters, null stays null."""
-    written = [t.replace(BLANK, " ").encode() for t in transducer.texts]
-    for value, piece in enumerate(transducer.bytes):
-        written[piece] = bytes([value])
-    skip = int(transducer.prefix)
+    return F.arrow_udf(lambda arrays: pa.array(_decoded(arrays, transducer), pa.string()), "string")(ids)
+
 
-    @F.arrow_udf("string")
-    def texts(arrays: pa.Array) -> pa.Array:
-        out = []
-        for value in arrays:
-            if not value.is_valid:
-                out.append(None)
-                continue
-            text = b"".join(map(written.__getitem__, value.values.to_numpy(zero_copy_only=False).tolist()))
-            out.append(text[skip if text[:1] == b" " else 0:].decode("utf-8", "replace"))
-        return pa.array(out, pa.string())
+def _round_trip(text: Column | str, transducer: PieceTransducer) -> Column:
+    """Ids of each text and whether they decode to it, in one pass."""
+    def code(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, transducer)
+        same = [a == b.as_py() for a, b in zip(_decoded(ids, transducer), texts)]
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "restored"])
 
-    return texts(ids)
+    return F.arrow_udf(code, "struct<ids array<int>, restored boolean>")(text)
 
 
 def load_transducer(path: str | None = None) -> PieceTransducer:
@@ -183,9 +215,8 @@ def encode_documents(docs: DataFrame, transducer: PieceTransducer, text_col: str
     """
     new = ("ids", "n_ids", "restored")
     kept = [c for c in docs.columns if c not in new or c == text_col]
-    coded = docs.select(*kept, encode(text_col, transducer).alias("_ids"))
-    return coded.select(*kept, F.col("_ids").alias("ids"), F.size("_ids").alias("n_ids"),
-                        F.coalesce(decode("_ids", transducer) == F.col(text_col), F.lit(False)).alias("restored"))
+    coded = docs.select(*kept, _round_trip(text_col, transducer).alias("_coded"))
+    return coded.select(*kept, "_coded.ids", F.size("_coded.ids").alias("n_ids"), "_coded.restored")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
