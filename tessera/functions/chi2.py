@@ -1,9 +1,14 @@
 """Upper tail of the chi-square distribution, for p-values of test statistics.
 
-P(X > x) for X ~ chi-square(k) is the regularised upper incomplete gamma
-function Q(k/2, x/2), evaluated by its power series below a + 1 and by a
-Lentz continued fraction above (the standard method of numerical texts).
-It is applied to one statistic per test through a vectorised pandas UDF.
+For k degrees of freedom P(X > x) is Q(k/2, x/2), and raising a by one adds
+one term to Q:
+
+    Q(a + 1, y) = Q(a, y) + y^a e^-y / gamma(a + 1)
+
+with Q(1, y) = e^-y and Q(1/2, y) = erfc(sqrt y).  Above the mean the terms
+below a are added up, otherwise those from a on, which make up the lower tail.
+Either way they shrink from the first one, so the sum ends when a term no
+longer changes it: after some multiple of sqrt(k) terms, whatever k is.
 """
 
 from __future__ import annotations
@@ -15,53 +20,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-16
-_TINY = 1e-300
 
-
-def _lower_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    n = a
-    for _ in range(10_000):
-        n += 1.0
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def _term(a: float, y: float) -> float:
+    """y^a e^-y / gamma(a + 1); Stirling's formula keeps the digits that large logarithms would cancel."""
+    if a < 1000:
+        return math.exp(a * math.log(y) - y - math.lgamma(a + 1))
+    off = (y - a) / a
+    return math.exp(a * (math.log1p(off) - off) - 1 / (12 * a)) / math.sqrt(2 * math.pi * a)
 
 
 def chi2_sf(statistic: float, dof: float) -> float:
-    """P(X > statistic) for a chi-square variable with ``dof`` degrees of freedom."""
+    """P(X > statistic) for a chi-square variable with a whole number ``dof`` of degrees of freedom."""
     if statistic is None or dof is None or math.isnan(statistic) or dof <= 0:
         return float("nan")
     if statistic <= 0:
         return 1.0
-    a, x = dof / 2.0, statistic / 2.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return _upper_fraction(a, x)
+    if math.isinf(statistic):
+        return 0.0
+    a, y = dof / 2, statistic / 2
+    total = 0.0
+    if y < a:
+        term = _term(a, y)
+        while total + term != total:
+            total += term
+            a += 1
+            term *= y / a
+        return max(0.0, 1.0 - total)
+    lowest = 1.0 if dof % 2 == 0 else 0.5
+    at = a - 1
+    term = _term(at, y) if at >= lowest else 0.0
+    while at >= lowest and total + term != total:
+        total += term
+        term *= at / y
+        at -= 1
+    return total + (math.exp(-y) if lowest == 1.0 else math.erfc(math.sqrt(y)))
 
 
 @F.pandas_udf(DoubleType())

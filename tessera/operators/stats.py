@@ -60,12 +60,21 @@ def array_nan_profile(df: DataFrame, array_col: str) -> DataFrame:
 
 
 def array_moments(df: DataFrame, array_col: str) -> DataFrame:
-    """Per array position: n, mean, min, max, sample variance and number of non-zero values."""
-    e = _positions(df, array_col)
-    return e.groupBy(F.col("feature").cast("int").alias("feature")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.min("x").alias("min"),
-        F.max("x").alias("max"), F.var_samp("x").alias("variance"),
-        F.count_if(F.col("x") != 0).cast("bigint").alias("n_nonzero"))
+    """Per array position: n, mean, min, max, sample variance and number of non-zero values.
+
+    One pass over whole vectors; each task hands on one summary.
+    """
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    names = {"mean": "mean", "min": "min", "max": "max", "variance": "variance", "numNonZeros": "n_nonzero"}
+    # The constant key gives an empty frame no group, and so no rows.
+    summary = df.select(array_to_vector(array_col).alias("v")).groupBy(F.lit(1)).agg(
+        Summarizer.metrics("count", *names).summary(F.col("v")).alias("s"))
+    arrays = summary.select(F.col("s.count").alias("n"), *[vector_to_array(f"s.{k}").alias(v) for k, v in names.items()])
+    return arrays.select("n", F.posexplode(F.arrays_zip(*names.values())).alias("feature", "x")).select(
+        "feature", "n", "x.mean", "x.min", "x.max", F.when(F.col("n") >= 2, F.col("x.variance")).alias("variance"),
+        F.col("x.n_nonzero").cast("bigint").alias("n_nonzero"))
 
 
 def pearson_matrix(df: DataFrame, array_col: str) -> DataFrame:
@@ -169,61 +178,56 @@ def least_squares_line(df: DataFrame, y: str, x: str) -> DataFrame:
                   F.regr_intercept(y, x).alias("intercept"), F.regr_r2(y, x).alias("r2"))
 
 
-# At most this many distinct labels are pivoted into count columns.
-MAX_SPLIT_CLASSES = 1000
+def _running_within(df: DataFrame, group: Sequence[str], order: Sequence[str], values: Sequence[str],
+                    inclusive: bool) -> DataFrame:
+    """``df`` with running sums ``run_<v>`` and whole sums ``all_<v>`` of ``values`` inside each ``group``.
+
+    The sums run over one global order, so a large group is spread over many
+    tasks; what stood before the group is then taken off.
+    """
+    keys = [F.col(c) for c in (*group, *order)]
+    run = running_totals(df, keys, {f"run_{v}": F.col(v) for v in values}, inclusive=inclusive)
+    before = {v: F.col(f"run_{v}") - F.col(v) if inclusive else F.col(f"run_{v}") for v in values}
+    ends = run.groupBy(*group).agg(F.min_by(F.struct(*[before[v].alias(v) for v in values]),
+                                            F.struct(*order)).alias("_first"),
+                                   *[F.sum(v).alias(f"all_{v}") for v in values])
+    return run.join(ends, list(group)).select(
+        *df.columns, *[(F.col(f"run_{v}") - F.col(f"_first.{v}")).alias(f"run_{v}") for v in values],
+        *[f"all_{v}" for v in values])
 
 
 def best_split_gains(rows: DataFrame, features: Sequence[str], label: str = "label") -> DataFrame:
     """Best single split ``feature <= threshold`` of every feature by Gini gain.
 
     Candidate thresholds are the distinct non-null values of a feature except
-    its largest.  Rows are counted per (feature, value), one count column
-    per class (map-side partial aggregation collapses a hot value early);
-    running totals over the global (feature, value) order give the class
-    counts at or below each threshold, without a window per feature.  For a
-    split with left class counts l_i and right counts r_i,
+    its largest.  For a split with left class counts l_i and right counts r_i,
 
         gain = (1 - sum t_i^2 / n^2) - (L (1 - sum l_i^2 / L^2) + R (1 - sum r_i^2 / R^2)) / n
 
-    where t_i = l_i + r_i, L = sum l_i, R = sum r_i and n = L + R.  Ties of
-    gain go to the smaller threshold.  One row per feature with at least two
-    distinct values: feature, threshold, gain, n_left, n_right, and
-    gain_rank (1 = largest gain, ties by feature name).
+    where t_i = l_i + r_i, L = sum l_i, R = sum r_i and n = L + R.  Rows are
+    counted per (feature, value, label).  Moving m rows of a class to the left
+    changes its l^2 by m (2l + m) and its r^2 by -m (2r - m); running totals of
+    these changes give both sums of squares at every threshold, for any number
+    of labels.  Ties of gain go to the smaller threshold.  One row per feature
+    with at least two distinct values: feature, threshold, gain, n_left,
+    n_right, and gain_rank (1 = largest gain, ties by feature name).
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    classes = sorted(r[0] for r in labelled.select(label).distinct().limit(MAX_SPLIT_CLASSES + 1).collect())
-    if len(classes) > MAX_SPLIT_CLASSES:
-        raise ValueError(f"more than {MAX_SPLIT_CLASSES} distinct values in {label}")
-    k = range(len(classes))
-    long = labelled.select(F.col(label).alias("_y"), F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("_kv"))
-    long = long.select("_y", "_kv.feature", "_kv.value").where(F.col("value").isNotNull())
-    counts = long.groupBy("feature", "value").agg(
-        *[F.count(F.when(F.col("_y") == F.lit(c), 1)).alias(f"n{i}") for i, c in enumerate(classes)])
-    cum = running_totals(counts, [F.col("feature"), F.col("value")], {f"c{i}": F.col(f"n{i}") for i in k})
-    # One row per feature: the counts before its first value, and its totals.
-    ends = cum.groupBy("feature").agg(*[F.min(F.col(f"c{i}") - F.col(f"n{i}")).alias(f"b{i}") for i in k],
-                                      *[F.max(f"c{i}").alias(f"m{i}") for i in k])
-    per = cum.join(F.broadcast(ends), "feature").select(
-        "feature", F.col("value").alias("threshold"),
-        *[(F.col(f"c{i}") - F.col(f"b{i}")).alias(f"l{i}") for i in k],
-        *[(F.col(f"m{i}") - F.col(f"b{i}")).alias(f"t{i}") for i in k])
-
-    def total(expr):
-        return sum((expr(i) for i in k), F.lit(0).cast("bigint"))
-
-    nl = total(lambda i: F.col(f"l{i}"))
-    nr = total(lambda i: F.col(f"t{i}") - F.col(f"l{i}"))
-    sl = total(lambda i: F.col(f"l{i}") * F.col(f"l{i}")).cast("double")
-    sr = total(lambda i: (F.col(f"t{i}") - F.col(f"l{i}")) * (F.col(f"t{i}") - F.col(f"l{i}"))).cast("double")
-    st = total(lambda i: F.col(f"t{i}") * F.col(f"t{i}")).cast("double")
-    splits = per.select("feature", "threshold", nl.alias("n_left"), nr.alias("n_right"),
-                        sl.alias("sl"), sr.alias("sr"), st.alias("st")).where(F.col("n_right") > 0)
-    n = (F.col("n_left") + F.col("n_right")).cast("double")
-    L, R = F.col("n_left").cast("double"), F.col("n_right").cast("double")
-    gain = ((F.lit(1.0) - F.col("st") / (n * n))
-            - (L * (F.lit(1.0) - F.col("sl") / (L * L)) + R * (F.lit(1.0) - F.col("sr") / (R * R))) / n)
-    scored = splits.select("feature", "threshold", gain.alias("gain"), "n_left", "n_right")
+    long = rows.where(F.col(label).isNotNull()).select(F.col(label).alias("y"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("kv"))
+    counts = long.select("y", "kv.*").where(F.col("value").isNotNull()).groupBy("feature", "y", "value").agg(
+        F.count("*").cast("double").alias("m"))
+    moved = _running_within(counts, ["feature", "y"], ["value"], ["m"], inclusive=False)
+    m, left, right = F.col("m"), F.col("run_m"), F.col("all_m") - F.col("run_m")
+    steps = moved.groupBy("feature", "value").agg(
+        F.sum("m").alias("n"), F.sum(m * (2 * left + m)).alias("l2"), F.sum(m * (2 * right - m)).alias("r2"))
+    at = _running_within(steps, ["feature"], ["value"], ["n", "l2", "r2"], inclusive=True)
+    # Both sums of squares run from 0 to the same total, that of the whole feature.
+    n, total = F.col("all_n"), F.col("all_l2")
+    nl, nr = F.col("run_n"), F.col("all_n") - F.col("run_n")
+    gain = (1 - total / (n * n)) - (nl * (1 - F.col("run_l2") / (nl * nl))
+                                    + nr * (1 - (total - F.col("run_r2")) / (nr * nr))) / n
+    scored = at.where(nr > 0).select("feature", F.col("value").alias("threshold"), gain.alias("gain"),
+                                     nl.cast("bigint").alias("n_left"), nr.cast("bigint").alias("n_right"))
     best = (scored.groupBy("feature")
             .agg(F.min_by(F.struct("threshold", "gain", "n_left", "n_right"),
                           F.struct((-F.col("gain")).alias("g"), F.col("threshold").alias("t"))).alias("b"))

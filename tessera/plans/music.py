@@ -301,17 +301,17 @@ RAW_LINE_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str, exact_below: int = 150,
-                                rsd: float = 0.01) -> DataFrame:
+                                log_size: int = 12) -> DataFrame:
     """Approximate distinct listeners per canonical artist, exact for small artists.
 
-    A HyperLogLog++ sketch per artist (fixed size, merged map-side) gives the
-    estimate.  Artists whose estimate is under ``exact_below`` are recounted
-    exactly; only their rows enter the distinct-pair shuffle, so the heavy
-    artists never do.
+    Each artist has a sketch of up to 2**``log_size`` registers (1.6 % error
+    at 12); those of artists with few listeners stay small.  Artists whose
+    estimate is under ``exact_below`` are recounted exactly; only their rows
+    enter the distinct-pair shuffle, so the heavy artists never do.
     """
     plays = canonical_plays_frame(spark, data_dir).select("user_id", "artist_id")
-    approx = plays.groupBy("artist_id").agg(F.approx_count_distinct("user_id", rsd).alias("approx"))
-    approx = cut_lineage(approx)
+    approx = cut_lineage(plays.groupBy("artist_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("approx")))
     small = approx.where(F.col("approx") < exact_below).select("artist_id")
     exact = (plays.join(small, "artist_id", "left_semi").distinct()
              .groupBy("artist_id").agg(F.count(F.lit(1)).alias("exact")))
@@ -411,8 +411,8 @@ def mean_user_auc(positives: DataFrame, item_scores: DataFrame) -> DataFrame:
     counts = item_scores.groupBy("score").agg(F.count(F.lit(1)).alias("n"))
     below = running_totals(counts, [F.col("score").asc()], {"below": F.col("n")}, inclusive=False)
     n_items = item_scores.count()
-    scored = (positives.join(item_scores, "artist_id")
-              .join(below.select("score", "below"), "score"))
+    # The count joins the items, one row each; the held-out pairs are shuffled once, by artist.
+    scored = positives.join(item_scores.join(below.select("score", "below"), "score"), "artist_id")
     per_score = scored.groupBy("user_id", "score").agg(F.count(F.lit(1)).alias("c"),
                                                        F.sum("below").alias("b"))
     per_user = per_score.groupBy("user_id").agg(F.sum("c").alias("p"), F.sum("b").alias("b"),

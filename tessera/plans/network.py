@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parsing import DECIMAL_PATTERN, all_match
 from tessera.operators.io import quarantine
+from tessera.operators.ranking import with_row_number
 from tessera.operators.stats import array_nan_profile, pearson_matrix
 from tessera.sources.tables import read_table
 
@@ -73,12 +74,13 @@ SELECT label, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM p GR
 def label_index(parsed: DataFrame, train: DataFrame) -> DataFrame:
     """Index labels by descending training frequency (ties by code point); unseen labels -1.
 
-    The index has one row per distinct label, a small table joined to all rows.
+    Labels are free text, so their number has no bound: they are numbered in
+    many tasks, and the join is left to adaptive execution.
     """
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("n").desc(), F.col("label"))
-    index = counts.select("label", (F.row_number().over(order) - 1).cast("double").alias("label_index"))
-    return (parsed.join(F.broadcast(index), "label", "left")
+    index = with_row_number(counts, [F.col("n").desc(), F.col("label")], "_row").select(
+        "label", (F.col("_row") - 1).cast("double").alias("label_index"))
+    return (parsed.join(index, "label", "left")
             .select("features", "label", F.coalesce("label_index", F.lit(-1.0)).alias("label_index")))
 
 
