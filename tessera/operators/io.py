@@ -6,6 +6,8 @@ what an earlier attempt left and never appends to it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import output_path
@@ -32,3 +34,8 @@ def result_path(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
     if out_dir:
         return "/".join([out_dir.rstrip("/")] + list(parts))
     return output_path(spark, *parts)
+
+
+def source_tag(path: str) -> str:
+    """A short name for the source at ``path``, to keep apart what each source brought."""
+    return hashlib.sha1(path.encode()).hexdigest()[:12]

@@ -9,13 +9,11 @@ every (user, movie), whatever order the events came in.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.io import write_and_reload
+from tessera.operators.io import source_tag, write_and_reload
 from tessera.plans.movies import current_ratings, validate
 from tessera.session import output_path
 from tessera.sources.tables import SCHEMAS, table_path
@@ -44,7 +42,6 @@ def movie_ratings_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str
     # A stream reads folders and patterns only; the pattern also names a table that is a single file.
     source = table_path(data_dir, "movie_ratings[.]parquet").removesuffix(".parquet")
     # One checkpoint per source: a stream's progress belongs to the files it reads.
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    base = out_dir.rstrip("/") if out_dir else output_path(spark, "ratings_stream", tag)
+    base = out_dir.rstrip("/") if out_dir else output_path(spark, "ratings_stream", source_tag(source))
     start_log(spark, source, f"{base}/events", f"{base}/_checkpoint").awaitTermination()
     return merge_log(spark, f"{base}/events", f"{base}/current_ratings")
