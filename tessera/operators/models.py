@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import with_row_number
+from tessera.session import cut_lineage
 
 INT_MAX = 2**31 - 1
 
@@ -50,7 +51,6 @@ class IdMapping:
         self.user, self.item = user, item
         self.direct = ids_fit_int(ratings, user, item)
         if not self.direct:
-            from tessera.session import cut_lineage
             self.users = cut_lineage(dense_ids(ratings, user))
             self.items = cut_lineage(dense_ids(ratings, item))
 
@@ -112,7 +112,8 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Node table of a saved decision tree: one row per node with parent and depth.
 
     Read from the model's saved node data.  Depth comes from walking the
-    child links level by level (one join per level, at most the tree depth).
+    child links level by level (one join per level, at most the tree depth);
+    each level is written, so that the next one does not repeat the joins.
     """
     nodes = spark.read.parquet(model_path + "/data")
     base = nodes.select(F.col("id").alias("node_id"), "prediction", "impurity", "gain",
@@ -123,14 +124,15 @@ def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     edges = (base.where(F.col("left") >= 0)
              .select(F.col("node_id").alias("parent_id"),
                      F.explode(F.array("left", "right")).alias("node_id")))
-    with_parent = base.join(edges, "node_id", "left").cache()
+    edges = cut_lineage(edges)
+    with_parent = cut_lineage(base.join(edges, "node_id", "left"))
     level = with_parent.where(F.col("parent_id").isNull()).select("node_id", F.lit(0).alias("depth"))
     depths = [level]
     d = 0
     while True:
         d += 1
-        level = (edges.join(level.withColumnRenamed("node_id", "parent_id"), "parent_id")
-                 .select("node_id", F.lit(d).alias("depth")))
+        level = cut_lineage(edges.join(level.withColumnRenamed("node_id", "parent_id"), "parent_id")
+                            .select("node_id", F.lit(d).alias("depth")))
         if level.isEmpty():
             break
         depths.append(level)

@@ -15,6 +15,7 @@ from tessera.functions.text import clean_mail_text, terms
 from tessera.operators.evaluation import auc_rank_sum, binary_confusion, roc_points
 from tessera.operators.io import quarantine
 from tessera.operators.sampling import with_uniform
+from tessera.session import cut_lineage
 from tessera.sources.tables import read_table
 
 
@@ -29,12 +30,12 @@ def label_files(files: DataFrame) -> DataFrame:
 def flag_files(labelled: DataFrame) -> DataFrame:
     """Flag blank files and texts filed under both labels.
 
-    Texts are grouped by value with map-side combining, so a text repeated
-    many times collapses before the shuffle; the small per-text table then
-    joins back.
+    Texts are grouped by their digest with map-side combining, so a text
+    repeated many times collapses before the shuffle, and no text is a key.
     """
-    per_text = labelled.groupBy("text").agg((F.min("label") != F.max("label")).alias("in_both"))
-    return (labelled.join(per_text, "text", "left")
+    files = labelled.withColumn("_digest", F.unhex(F.sha2("text", 256)))
+    shared = files.groupBy("_digest").agg((F.min("label") != F.max("label")).alias("in_both"))
+    return (files.join(shared, "_digest", "left")
             .select("path", "label", "text", F.col("text").rlike(r"^(?U)\s*\z").alias("is_empty"), "in_both"))
 
 
@@ -105,7 +106,8 @@ def mail_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(clean: DataFrame) -> DataFrame:
     """n x ln((N + 1) / (df + 1)) per (path, term), N counting every file."""
-    counts = term_counts(clean)
+    # Written once: the counts are read for the terms' frequencies and for the result.
+    counts = cut_lineage(term_counts(clean))
     n_docs = clean.count()
     df_terms = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))

@@ -93,10 +93,10 @@ def connection_feature_gain(spark: SparkSession, data_dir: str, seed: int = 42,
                         result_path(spark, out_dir, "connection_gain_forest"))
 
 
-def selection(spark: SparkSession, rows: DataFrame, gains: DataFrame, seed: int) -> DataFrame:
+def selection(spark: SparkSession, rows: DataFrame, gains: DataFrame, full: DataFrame, seed: int) -> DataFrame:
+    """The kept features, and the accuracy with them alone next to ``full``, the folds with all features."""
     keep_n = math.ceil(KEEP_SHARE * network.N_FEATURES)
     kept = sorted(r.feature for r in gains.where(F.col("gain_rank") <= keep_n).select("feature").collect())
-    full, _ = kfold(rows, seed=seed)
     reduced, _ = kfold(rows, kept, seed=seed)
     full_avg = full.agg(F.avg("accuracy")).first()[0]
     red_avg = reduced.agg(F.avg("accuracy")).first()[0]
@@ -109,7 +109,7 @@ def connection_feature_selection(spark: SparkSession, data_dir: str, seed: int =
     """Keep the best quarter of features by gain and rerun the four-fold forest on them."""
     rows = labelled_rows(spark, data_dir, seed)
     gains = feature_gain(spark, rows, seed, result_path(spark, out_dir, "connection_gain_forest"))
-    return selection(spark, rows, gains, seed)
+    return selection(spark, rows, gains, kfold(rows, seed=seed)[0], seed)
 
 
 def network_feature_selection_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -123,4 +123,4 @@ def network_feature_selection_job(spark: SparkSession, data_dir: str, out_dir: s
     write_table(fold_table(per_fold), result_path(spark, out_dir, "connection_fold_accuracy"))
     gains = write_and_reload(feature_gain(spark, rows, seed, result_path(spark, out_dir, "connection_gain_forest")),
                              result_path(spark, out_dir, "connection_feature_gain"))
-    return write_and_reload(selection(spark, rows, gains, seed), result_path(spark, out_dir, "connection_selection"))
+    return write_and_reload(selection(spark, rows, gains, per_fold, seed), result_path(spark, out_dir, "connection_selection"))

@@ -5,7 +5,7 @@ vectors, threshold sweeps and word vectors.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, Word2Vec
@@ -14,7 +14,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import UNICODE_SPACE_PATTERN
+from tessera.functions.text import UNICODE_SPACE_PATTERN, clean_mail_text
 from tessera.operators.evaluation import auc_rank_sum, binary_confusion, roc_points, threshold_confusion
 from tessera.operators.io import quarantine, result_path, write_and_reload, write_table
 from tessera.operators.models import fit_grid
@@ -38,9 +38,8 @@ def logistic_holdout(spark: SparkSession, data_dir: str, seed: int = 42, width:
     return _spam_prob(model.transform(data.where(F.col("part_name") == "test"))).select("p_spam", "label")
 
 
-def mail_spam_logistic(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Held-out confusion counts and AUC of the logistic filter at thresholds 0.5 and 0.17."""
-    held = cut_lineage(logistic_holdout(spark, data_dir, seed))
+def holdout_report(held: DataFrame) -> DataFrame:
+    """Confusion counts and AUC of scored mail at thresholds 0.5 and 0.17."""
     auc = auc_rank_sum(held, "p_spam", "label").first().auc
     rows = []
     for t in (0.5, 0.17):
@@ -51,6 +50,11 @@ def mail_spam_logistic(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
     return rows[0].unionByName(rows[1])
 
 
+def mail_spam_logistic(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out confusion counts and AUC of the logistic filter at thresholds 0.5 and 0.17."""
+    return holdout_report(cut_lineage(logistic_holdout(spark, data_dir, seed)))
+
+
 def mail_threshold_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Confusion counts of the logistic filter at thresholds 0.05 to 0.95."""
     return threshold_confusion(logistic_holdout(spark, data_dir, seed), "p_spam", "label", SWEEP)
@@ -89,6 +93,13 @@ def mail_spam_logistic_cv(spark: SparkSession, data_dir: str, seed: int = 42, ou
     return spark.createDataFrame(rows, CV_SCHEMA)
 
 
+def score_mail(files: DataFrame, model: PipelineModel | str) -> DataFrame:
+    """Spam probability and prediction of mail files (path, text) by a fitted pipeline or the folder it was saved in."""
+    fitted = PipelineModel.load(model) if isinstance(model, str) else model
+    clean = files.select("path", clean_mail_text(F.coalesce("text", F.lit(""))).alias("clean_text"))
+    return _spam_prob(fitted.transform(clean)).select("path", "p_spam", "prediction")
+
+
 TREE_GRID = [{"impurity": i, "depth": d, "bins": b} for i in ("gini", "entropy") for d in (10, 20, 30)
              for b in (10, 300)]
 
@@ -132,7 +143,9 @@ def mail_word_synonyms(spark: SparkSession, data_dir: str, queries: list[str] |
     """Nearest vocabulary words (cosine) to each query word, from word vectors learned on mail text."""
     files = mail.mail_frame(spark, data_dir)
     words = files.select(F.filter(F.split("text", UNICODE_SPACE_PATTERN), lambda w: w != "").alias("words"))
-    model = Word2Vec(vectorSize=100, minCount=5, inputCol="words", outputCol="v", seed=seed).fit(words)
+    # Each partition trains on its own share of the text, and the vectors are averaged after every pass.
+    model = Word2Vec(vectorSize=100, minCount=5, inputCol="words", outputCol="v", seed=seed, maxIter=3,
+                     numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions"))).fit(words)
     qs = queries if queries is not None else default_queries(files)
     vocab = model.getVectors().select("word")
     out = None
@@ -156,6 +169,8 @@ def spam_filter_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     clean = write_and_reload(mail.cleaned(flagged), result_path(spark, out_dir, "clean_mail"))
     rows, best = logistic_cv(clean, seed)
     best.write().overwrite().save(result_path(spark, out_dir, "spam_pipeline"))
-    write_table(mail_spam_logistic(spark, data_dir, seed), result_path(spark, out_dir, "spam_logistic_holdout"))
-    write_table(mail_threshold_sweep(spark, data_dir, seed), result_path(spark, out_dir, "spam_threshold_sweep"))
+    write_table(score_mail(labelled.select("path", "text"), best), result_path(spark, out_dir, "scored_mail"))
+    held = cut_lineage(logistic_holdout(spark, data_dir, seed))
+    write_table(holdout_report(held), result_path(spark, out_dir, "spam_logistic_holdout"))
+    write_table(threshold_confusion(held, "p_spam", "label", SWEEP), result_path(spark, out_dir, "spam_threshold_sweep"))
     return write_and_reload(spark.createDataFrame(rows, CV_SCHEMA), result_path(spark, out_dir, "spam_cv"))

@@ -127,5 +127,5 @@ def spot_itemset_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     sets_path = result_path(spark, out_dir, "frequent_spot_sets")
     write_table(frequent_sets(tx, min_support), sets_path)
     lift_path = result_path(spark, out_dir, "spot_set_lift")
-    write_table(set_lift(spark.read.parquet(sets_path), n_tx), lift_path)
+    write_table(set_lift(cut_lineage(spark.read.parquet(sets_path)), n_tx), lift_path)
     return spark.read.parquet(lift_path)

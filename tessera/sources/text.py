@@ -14,10 +14,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per file: ``path`` and the whole ``text``, byte for byte.
 
-    Files are split across tasks by Spark; each file is one record.
+    Files are dealt to tasks by Spark; each file is one record, empty ones too.
     """
-    reader = spark.read.option("wholetext", True)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    return (reader.text(path)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")))
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
+            .select("path", F.col("content").cast("string").alias("text")))
