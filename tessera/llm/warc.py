@@ -44,6 +44,16 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(labels))}{port}){parts.path or '/'}{query}".lower()
 
 
+def _packed(text: Column) -> Column:
+    return F.arrow_udf(lambda texts: pa.array([zlib.compress(t.as_buffer(), 1) for t in texts], pa.binary()), "binary")(text)
+
+
+def _unpacked(packed: Column) -> Column:
+    """The packed text; empty for null."""
+    return F.arrow_udf(lambda values: pa.array([zlib.decompress(v.as_buffer()).decode() if v.is_valid else "" for v in values],
+                                               pa.string()), "string")(packed)
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                    archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one WARC record per page to files of about ``archive_bytes`` in the new folder ``folder``.
@@ -56,10 +66,17 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), html.alias("html"),
                         F.sha1(html).alias("digest"), F.octet_length(html).alias("bytes"))
-    first = rows.where(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest").agg(
-        F.max("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    rows = rows.join(first, "digest", "left").withColumn("revisit", F.coalesce(~F.col("id").eqNullSafe(F.col("first")) & F.col(
-        "first").isNotNull(), F.lit(False)))
+    # Marks are found without the payloads.  Payloads then move once, packed, by digest and id: the copies of one
+    # page spread over all archives.
+    mark = F.concat("digest", F.coalesce(F.col("id").cast("string"), F.lit("")))
+    large = rows.where(F.col("bytes") >= MIN_REVISIT_BYTES).select("id", "digest")
+    first = large.groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    revisits = large.join(first, "digest").where(~F.col("id").eqNullSafe(F.col("first")) & F.col("first").isNotNull()).select(
+        mark.alias("mark"), "first").distinct()
+    total = rows.agg(F.sum(F.col("bytes") + 600)).first()[0] or 0
+    packed = rows.select("id", "url", "digest", "bytes", mark.alias("mark"), _packed(F.col("html")).alias("packed"))
+    rows = packed.repartition(int(total // archive_bytes) + 1, "mark").join(revisits, "mark", "left").withColumn(
+        "revisit", F.col("first").isNotNull()).withColumn("html", _unpacked(F.when(~F.col("revisit"), F.col("packed"))))
     block = F.when(F.col("revisit"), F.lit(_HTTP)).otherwise(F.concat(F.lit(_HTTP), F.col("html")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_BREAK))
     record = F.concat(
@@ -73,9 +90,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                ).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit(_BREAK), block)
-    total = rows.agg(F.sum(F.when(~F.col("revisit"), F.col("bytes")).otherwise(0) + 600)).first()[0] or 0
-    rows.select(record.alias("value")).repartition(int(total // archive_bytes) + 1).write.option(
-        "lineSep", _BREAK * 2).text(folder)
+    rows.select(record.alias("value")).write.option("lineSep", _BREAK * 2).text(folder)
 
 
 def _headers(data: bytes, at: int) -> tuple[dict[str, str], int]:
