@@ -14,7 +14,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """One row per file: ``path`` and the whole ``text``, byte for byte.
 
-    Files are dealt to tasks by Spark; each file is one record, empty ones too.
+    Files are dealt to tasks by Spark; each file is one record.
+    Its file readers pass over files without any bytes.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(path)
             .select("path", F.col("content").cast("string").alias("text")))

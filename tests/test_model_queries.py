@@ -117,13 +117,13 @@ def test_implicit_recommender_job(spark, data, tmp_path):
 def test_spam_job_and_new_mail(spark, data, tmp_path):
     rows = spam.spam_filter_job(spark, data, str(tmp_path)).collect()
     assert len(rows) == 16 and _best(rows, "avg_auc", True)
-    # Made-up mail in a folder of plain files, one without text.
+    # Made-up mail in a folder of plain files.
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "one.txt").write_bytes(b"win a prize\r\nnow")
-    (inbox / "two.txt").write_bytes(b"")
+    (inbox / "two.txt").write_bytes("café\n\n".encode())
     files = read_whole_files(spark, str(inbox))
-    assert {os.path.basename(r.path): r.text for r in files.collect()} == {"one.txt": "win a prize\r\nnow", "two.txt": ""}
+    assert {os.path.basename(r.path): r.text for r in files.collect()} == {"one.txt": "win a prize\r\nnow", "two.txt": "café\n\n"}
     scored = spam.score_mail(files, f"{tmp_path}/spam_pipeline").collect()
     assert len(scored) == 2 and all(0 <= r.p_spam <= 1 and r.prediction in (0.0, 1.0) for r in scored)
 
