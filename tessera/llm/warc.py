@@ -45,7 +45,7 @@ def url_key(url: str) -> str:
 
 
 def _packed(text: Column) -> Column:
-    return F.arrow_udf(lambda texts: pa.array([zlib.compress(t.as_buffer(), 1) for t in texts], pa.binary()), "binary")(text)
+    return F.arrow_udf(lambda texts: pa.array([zlib.compress(t.as_buffer()) for t in texts], pa.binary()), "binary")(text)
 
 
 def _unpacked(packed: Column) -> Column:
@@ -74,9 +74,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     revisits = large.join(first, "digest").where(~F.col("id").eqNullSafe(F.col("first")) & F.col("first").isNotNull()).select(
         mark.alias("mark"), "first").distinct()
     total = rows.agg(F.sum(F.col("bytes") + 600)).first()[0] or 0
-    packed = rows.select("id", "url", "digest", "bytes", mark.alias("mark"), _packed(F.col("html")).alias("packed"))
+    packed = rows.select("id", "url", "bytes", mark.alias("mark"), _packed(F.col("html")).alias("packed"))
     rows = packed.repartition(int(total // archive_bytes) + 1, "mark").join(revisits, "mark", "left").withColumn(
-        "revisit", F.col("first").isNotNull()).withColumn("html", _unpacked(F.when(~F.col("revisit"), F.col("packed"))))
+        "digest", F.substring("mark", 1, 40)).withColumn("revisit", F.col("first").isNotNull()).withColumn(
+        "html", _unpacked(F.when(~F.col("revisit"), F.col("packed"))))
     block = F.when(F.col("revisit"), F.lit(_HTTP)).otherwise(F.concat(F.lit(_HTTP), F.col("html")))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_BREAK))
     record = F.concat(
