@@ -51,6 +51,22 @@ TEMPLATES = [
     ("Licensed under CC BY-SA 4.0", "cc-by-sa-4.0"),
 ]
 
+# A notice counts for a label only where one of the label's own phrases stands too: licences share most other words.
+MARKS = {
+    "mit": ["mit license", "mit licence", "mit licensed", "mit style license", "to any person obtaining a copy of this software"],
+    "apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache license v2 0", "apache 2 0", "version 2 0 of the apache license",
+                   "apache org licenses license 2 0"],
+    "gpl-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu general public license 3",
+                "version 3 of the gnu general public license"],
+    "gpl": ["gnu general public license"],
+    "bsd": ["source and binary forms", "source or binary forms", "binary and source forms"],
+    "mpl-2.0": ["mozilla public license v 2 0", "mozilla public license version 2 0", "mozilla public license 2 0",
+                "mozilla public license v2 0"],
+    "cc-by-4.0": ["cc by 4 0", "creative commons attribution 4 0"],
+    "cc-by-nc-4.0": ["cc by nc 4 0"],
+    "cc-by-sa-4.0": ["cc by sa 4 0"],
+}
+
 _POWERS = PowerTable()
 
 
@@ -223,9 +239,21 @@ def _labels(names: list[str], which: Column) -> Column:
     return F.transform(which, lambda i: F.element_at(F.array(*map(F.lit, names)), i + 1))
 
 
+def told_apart(notices: Column | str, marks: Column | str) -> Column:
+    """The ``notices`` of ``TEMPLATES`` in whose block a phrase of ``MARKS`` for the same label stands."""
+    size = max(len(words_of(t)) for t, _ in TEMPLATES)
+    wanted = F.array(*[F.lit(label) for _, label in TEMPLATES])
+    owner = F.array(*[F.lit(label) for label, phrases in MARKS.items() for _ in phrases])
+    return F.filter(notices, lambda n: F.exists(marks, lambda m: (
+        F.element_at(wanted, n["template"] + 1) == F.element_at(owner, m["phrase"] + 1))
+        & (m["start"] >= n["start"]) & (m["start"] < n["start"] + 2 * size)))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices of every document, with their labels."""
-    found = find_licenses(read_text_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    marks = phrase_places("text", [phrase for phrases in MARKS.values() for phrase in phrases])["places"]
+    found = find_licenses(docs.withColumn("marks", marks)).withColumn("notices", told_apart("notices", "marks"))
     base = F.array_sort(F.array_distinct(_labels(list(PHRASES.values()), F.col("places.phrase"))))
     similar = _labels([label for _, label in TEMPLATES], F.col("notices.template"))
     n_base = F.size("places").cast("long")

@@ -41,3 +41,14 @@ def test_query_labels(spark, odd):
     got = licenses.document_licenses(spark, odd)
     assert got.count() == spark.read.parquet(odd + "/documents.parquet").count()
     assert got.where("n_base > 0 and (labels = '' or score < 1 or first_word > last_word)").count() == 0
+
+
+def test_each_notice_gets_only_its_own_label(spark, tmp_path):
+    """Made-up documents of one notice each."""
+    rows = [(t, label) for t, label in licenses.TEMPLATES]
+    rows += [("Released under the Apache License", ""), ("This work is licensed under the GNU General Public License, version 2", ""),
+             ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: set(r.labels.split(",")) - set(r.base_labels.split(",")) for r in licenses.document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {i: {label} - {"", "mit" if "MIT" in t else "", "gpl" if "GNU" in t else ""} for i, (t, label) in enumerate(rows)}
