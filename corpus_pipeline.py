@@ -15,6 +15,10 @@ from tessera.llm import decontaminate, language, pieces, repeats, simhash
 from tessera.llm.tables import read_text_table
 from tessera.session import new_output_path
 
+PASSAGE_WORDS = 51
+# So many words take one byte each at least, and a blank between them.
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language is unknown or too close to call; null and letterless texts go."""
@@ -38,11 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that stand in several places; documents with no word left go.
+    """Cut passages of over 50 words that stand in several places; documents with no word left go.
 
     A character that is cut in half goes whole; ``n_chars`` follows the text.
     """
-    cut = repeats.remove_repeats(docs.withColumnRenamed("text", "_text"), "_text")
+    cut = repeats.remove_repeats(docs.withColumnRenamed("text", "_text"), "_text", length=PASSAGE_BYTES, min_words=PASSAGE_WORDS)
     kept = cut.withColumn("text", F.when(F.size("spans") == 0, F.col("_text")).otherwise(F.col("kept_text")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.size("spans") == 0, F.col("n_chars")).otherwise(

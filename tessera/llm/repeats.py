@@ -1,6 +1,6 @@
 """Removal of byte strings that stand in more than one place.
 
-Every window of ``LENGTH`` bytes holds an anchor, its smallest k-gram hash.
+Every window of ``length`` bytes holds an anchor, its smallest k-gram hash.
 Neighbouring windows with the same anchor form a run.  A run whose bytes
 repeat as a whole is settled by counting.  Runs that share an anchor but
 differ somewhere are cut into bands of windows around one common core, the
@@ -11,6 +11,7 @@ are left shows which windows repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,13 @@ _RUN = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("at", pa.int
 _BAND = pa.struct([("content", pa.int64()), ("band", pa.int32()), ("core", pa.int64()), ("left", pa.binary()), ("right", pa.binary())])
 
 
-def anchor_runs(text: Column | str) -> Column:
+def anchor_runs(text: Column | str, length: int = LENGTH) -> Column:
     """The runs of each text: hash and position of the anchor, hash of all bytes covered, first window, windows."""
     @F.arrow_udf("array<struct<anchor long, content long, at int, start int, n int>>")
     def runs(texts: pa.Array) -> pa.Array:
         out = []
         for data, offsets in byte_blocks(texts):
-            windows = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
+            windows = np.maximum(np.diff(offsets) - length + 1, 0)
             row = np.repeat(np.arange(len(windows)), windows)
             start = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows - offsets[:-1], windows)
             fields = [np.empty(0, np.int64)] * 5
@@ -51,13 +52,13 @@ def anchor_runs(text: Column | str) -> Column:
                 hashes = prefix_hash(data, _POWERS)
                 at = np.arange(len(data) - GRAM + 1)
                 grams = span_hash(hashes, at, at + GRAM, _POWERS)
-                anchor = window_argmin(grams, LENGTH - GRAM + 1)[start]
+                anchor = window_argmin(grams, length - GRAM + 1)[start]
                 new = np.ones(len(row), np.bool_)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
                 first = np.flatnonzero(new)
                 count = np.diff(np.append(first, len(row)))
                 row, start, anchor = row[first], start[first], anchor[first]
-                content = span_hash(hashes, start, start + count - 1 + LENGTH, _POWERS)
+                content = span_hash(hashes, start, start + count - 1 + length, _POWERS)
                 content = mixed(content + ((anchor - start).astype(np.uint64) << np.uint64(32)) + count.astype(np.uint64))
                 fields = [grams[anchor].view(np.int64), content.view(np.int64), anchor - offsets[row], start - offsets[row],
                           count]
@@ -87,24 +88,24 @@ def _unpacked(packed: Column | str) -> Column:
     return unpack(packed)
 
 
-def _text_bands(packed: pa.BinaryScalar, runs: pa.ListScalar) -> list[dict]:
+def _text_bands(packed: pa.BinaryScalar, runs: pa.ListScalar, length: int) -> list[dict]:
     raw, out = zstandard.decompress(packed.as_buffer()), []
     for r in runs.as_py():
         far = r["at"] - r["start"]
         for band in range((far - r["n"] + 1) // BAND, far // BAND + 1):
             begin = r["at"] - band * BAND
-            end = begin - BAND + 1 + LENGTH
+            end = begin - BAND + 1 + length
             core = xxhash.xxh3_64_intdigest(raw[begin:end], band)
             out.append({"content": r["content"], "band": band, "core": core - (1 << 64) if core >> 63 else core,
                         "left": raw[max(0, begin - BAND + 1):begin], "right": raw[end:end + BAND - 1]})
     return out
 
 
-def _bands(packed: Column | str, runs: Column | str) -> Column:
+def _bands(packed: Column | str, runs: Column | str, length: int) -> Column:
     """The windows of each run by distance from the anchor: the hash of their common core and what surrounds it."""
     @F.arrow_udf("array<struct<content long, band int, core long, left binary, right binary>>")
     def bands(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return as_array(map(_text_bands, texts, found), pa.list_(_BAND))
+        return as_array(map(_text_bands, texts, found, repeat(length)), pa.list_(_BAND))
 
     return bands(packed, runs)
 
@@ -171,32 +172,36 @@ def _sort_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def _crowded_windows(texts: DataFrame) -> DataFrame:
+def _crowded_windows(texts: DataFrame, length: int) -> DataFrame:
     """Repeated windows of runs whose anchor has too many contents for one task: each window is counted by itself."""
     one = F.explode(F.expr("sequence(0, n - 1)"))
     windows = texts.select("content", "at", "start", "text", one.alias("i")).select(
         "content", (F.col("at") - F.col("start") - F.col("i")).alias("offset"),
-        F.unhex(F.md5(F.substring("text", F.col("start") + F.col("i") + 1, F.lit(LENGTH)))).alias("window"))
+        F.unhex(F.md5(F.substring("text", F.col("start") + F.col("i") + 1, F.lit(length)))).alias("window"))
     often = windows.groupBy("window").agg(F.count("*").alias("times")).where("times > 1")
     return windows.join(often, "window").select(
         "content", F.floor(F.col("offset") / BAND).cast("int").alias("band"),
         F.expr(f"shiftleft(1, {BAND - 1} - pmod(offset, {BAND}))").alias("bits"))
 
 
-def _text_cut(packed: pa.BinaryScalar, runs: pa.ListScalar) -> dict:
+def _text_cut(packed: pa.BinaryScalar, runs: pa.ListScalar, length: int, min_words: int) -> dict:
     raw = zstandard.decompress(packed.as_buffer()) if packed.is_valid else b""
-    change = np.zeros(len(raw) + 1, np.int32)
+    repeated = np.zeros(len(raw) + 2, np.bool_)  # by a window's first byte, shifted by one
     for r in runs.as_py() or ():
         if r["bits"] is None:
-            change[r["start"]] += 1
-            change[r["start"] + r["n"] - 1 + LENGTH] -= 1
+            repeated[r["start"] + 1:r["start"] + 1 + r["n"]] = True
             continue
         for b in r["bits"]:
             for i in range(BAND):
                 begin = r["at"] - b["band"] * BAND - BAND + 1 + i
                 if b["bits"] >> i & 1 and r["start"] <= begin < r["start"] + r["n"]:
-                    change[begin] += 1
-                    change[begin + LENGTH] -= 1
+                    repeated[begin + 1] = True
+    change = np.zeros(len(raw) + 1, np.int32)
+    for first, after in np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).tolist():
+        end = after - 1 + length
+        if not min_words or len(raw[first:end].split()) >= min_words:
+            change[first] += 1
+            change[end] -= 1
     inside = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     kept = np.frombuffer(raw, np.uint8)[~inside].tobytes()
@@ -205,32 +210,35 @@ def _text_cut(packed: pa.BinaryScalar, runs: pa.ListScalar) -> dict:
             "kept": kept, "kept_text": kept.decode("utf-8", "ignore")}
 
 
-def _cut(packed: Column | str, runs: Column | str) -> Column:
+def _cut(packed: Column | str, runs: Column | str, length: int, min_words: int) -> Column:
     """Each text unpacked, its spans of repeated bytes, and the bytes that are left."""
     kind = pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                       ("kept", pa.binary()), ("kept_text", pa.string())])
 
     @F.arrow_udf("struct<text string, spans array<struct<start int, end int>>, kept binary, kept_text string>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return as_array(map(_text_cut, texts, found), kind)
+        return as_array(map(_text_cut, texts, found, repeat(length), repeat(min_words)), kind)
 
     return cut(packed, runs)
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = GROUP_LIMIT) -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = GROUP_LIMIT, length: int = LENGTH,
+                   min_words: int = 0) -> DataFrame:
     """``docs`` with the columns spans, kept and kept_text.
 
     ``spans`` are the repeated byte ranges, ``kept`` the UTF-8 bytes outside
     them, and ``kept_text`` these as text, without characters cut in half.
 
-    A byte is repeated when a string of ``LENGTH`` bytes around it also starts
+    A byte is repeated when a string of ``length`` bytes around it also starts
     at another place of any text, the same one included.  All such places are
-    cut.  Null and short texts have no spans; repeated rows count as other
+    cut; with ``min_words``, only unbroken runs of such strings that hold that
+    many words, parts of words at their ends included.  ``length`` is more
+    than ``GRAM``.  Null and short texts have no spans; repeated rows count as other
     places.  Columns of ``docs`` with these names are replaced.
     """
     long = docs.select(F.unhex(F.md5(text_col)).alias("key"), F.col(text_col).alias("text")).where(
-        F.octet_length("text") >= LENGTH)
-    runs = long.select("key", F.explode(anchor_runs("text")).alias("r")).select("key", "r.*")
+        F.octet_length("text") >= length)
+    runs = long.select("key", F.explode(anchor_runs("text", length)).alias("r")).select("key", "r.*")
     # Counted where they are found, then brought together by anchor; most anchors stand alone and go.
     counted = runs.groupBy("anchor", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("key", "at", "start", "n")).alias("place")).repartition("anchor")
@@ -242,12 +250,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
         F.collect_list(F.when(F.col("contents") <= group_limit, place)).alias("runs"),
         F.collect_list(F.when(F.col("contents") > group_limit, place)).alias("crowded"))
     texts = long.select("key", _packed("text").alias("packed")).join(unsettled, "key")
-    bands = texts.where(F.size("runs") > 0).select(F.explode(_bands("packed", "runs")).alias("b")).select(
+    bands = texts.where(F.size("runs") > 0).select(F.explode(_bands("packed", "runs", length)).alias("b")).select(
         "b.*").repartition("core").distinct()
     sorted_bands = bands.sortWithinPartitions("core").mapInArrow(_sort_bands, "content long, band int, bits int")
     crowded = texts.where(F.size("crowded") > 0).select(
         _unpacked("packed").alias("text"), F.explode("crowded").alias("r")).select("text", "r.*")
-    partly = sorted_bands.union(_crowded_windows(crowded)).groupBy("content").agg(
+    partly = sorted_bands.union(_crowded_windows(crowded, length)).groupBy("content").agg(
         F.collect_set(F.struct("band", "bits")).alias("bits"))
     whole = contents.where("times > 1").select("content", F.lit(None).cast("array<struct<band:int,bits:int>>").alias("bits"))
     repeated = whole.union(partly.join(whole, "content", "left_anti"))
@@ -256,7 +264,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
     kept = [c for c in docs.columns if c not in ("spans", "kept", "kept_text") or c == text_col]
     others = [c for c in kept if c != text_col]
     own = docs.select(*others, F.unhex(F.md5(text_col)).alias("_key"), _packed(text_col).alias("_packed"))
-    cut = own.join(found, "_key", "left").select(*others, _cut("_packed", "_runs").alias("_cut"))
+    cut = own.join(found, "_key", "left").select(*others, _cut("_packed", "_runs", length, min_words).alias("_cut"))
     return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans", "_cut.kept",
                       "_cut.kept_text")
 

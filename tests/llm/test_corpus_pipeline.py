@@ -28,6 +28,19 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert all(got[i].text == rows[i][1] for i in range(40))
 
 
+def test_short_words_make_a_passage_too(spark):
+    """Made-up texts that share 55 words in under 400 bytes, or only 40 words."""
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 5))) for _ in range(n))
+    long, short, tiny = words(55), words(40), " ".join(rng.choices("abcdefgh", k=55))
+    assert len(long) < 400
+    rows = [(3 * i + k, f"{words(60)} {shared} {words(60)}") for i in range(3) for k, shared in enumerate((long, short, tiny))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    for i, t in rows:
+        assert got[i] == t if i % 3 == 1 else (long, tiny)[i % 3 // 2] not in got[i] and len(got[i].split()) in range(119, 123)
+
+
 def test_stages_accept_empty_documents(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
     empty.write.parquet(str(tmp_path / "documents.parquet"))
