@@ -24,7 +24,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 # Elements that never hold article text.
 APART = frozenset("head nav footer aside form script style noscript template iframe object svg canvas button select"
                   " textarea menu dialog title".split())
-# Words in class, id or role that mark page furniture.
+# Words in class, id or role that mark page furniture, unless the main text stands inside.
 FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
                       " complementary consent cookie cookies disqus dropdown footer form gdpr header login masthead menu modal"
                       " nav navbar navigation newsletter notice notices popup promo promotion related reply respond search share"
@@ -33,6 +33,7 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner br
 CONTAINERS = frozenset("html body main article section div td center blockquote".split())
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 THRESHOLD = 0.5  # standard deviations of the fused ratio
+MIN_FREE = 0.1  # of the article text stands outside furniture when the furniture's names are right
 
 # A tag that the end of the page cuts off.
 _CUT_TAG = re.compile(r"<[/!a-zA-Z][^<>]*\Z")
@@ -40,11 +41,11 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？¿¡]")
 
 
 class _Nodes(HTMLParser):
-    """Collects text nodes with their open elements; an element is (parent, tag, apart)."""
+    """Collects text nodes with their open elements; an element is (parent, tag, apart, named as furniture)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements: list[tuple[int, str, bool]] = [(-1, "", False)]
+        self.elements: list[tuple[int, str, bool, bool]] = [(-1, "", False, False)]
         self.open = [0]
         self.pieces: list[tuple[int, str]] = []  # element and text; an empty text ends a block
 
@@ -58,9 +59,9 @@ class _Nodes(HTMLParser):
         words = set(re.findall("[a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()))
         inside = any(self.elements[e][1] in ("article", "main") for e in self.open)
         apart = (self.elements[parent][2] or tag in APART or tag == "header" and not inside
-                 or tag not in ("html", "body", "main", "article") and bool(words & FURNITURE)
                  or any(k == "hidden" for k, _ in attrs))
-        self.elements.append((parent, tag, apart))
+        named = tag not in ("html", "body", "main", "article") and bool(words & FURNITURE)
+        self.elements.append((parent, tag, apart, named))
         self.open.append(len(self.elements) - 1)
 
     def _end_paragraph(self, tag):
@@ -89,7 +90,7 @@ class _Nodes(HTMLParser):
         self.pieces.append((self.open[-1], data))
 
 
-def _above(elements: list[tuple[int, str, bool]], element: int) -> list[int]:
+def _above(elements: list[tuple[int, str, bool, bool]], element: int) -> list[int]:
     """The element and all around it, outermost first."""
     line = []
     while element >= 0:
@@ -98,9 +99,8 @@ def _above(elements: list[tuple[int, str, bool]], element: int) -> list[int]:
     return line[::-1]
 
 
-def _article(elements: list[tuple[int, str, bool]], nodes: list[tuple[int, str]]) -> set[int]:
-    """The elements around all text that the path ratios select."""
-    lines = {e: _above(elements, e) for e in {e for e, _ in nodes}}
+def _selected(elements: list[tuple[int, str, bool, bool]], nodes: list[tuple[int, str]], lines: dict[int, list[int]]) -> list[int]:
+    """The nodes that the path ratios select."""
     paths: dict[tuple[str, ...], int] = {}
     path = np.array([paths.setdefault(tuple(elements[p][1] for p in lines[e] if elements[p][1] not in INLINE), len(paths))
                      for e, _ in nodes])
@@ -109,7 +109,45 @@ def _article(elements: list[tuple[int, str, bool]], nodes: list[tuple[int, str]]
     for measure in ([len(t) for _, t in nodes], [1 + len(_PUNCTUATION.findall(t)) for _, t in nodes]):
         ratio = (np.bincount(path, measure) / count)[path]
         fused *= np.convolve(np.pad(ratio, 1, mode="edge"), SMOOTHING, mode="valid")
-    chosen = {nodes[i][0] for i in np.flatnonzero(fused >= min(THRESHOLD * fused.std(), fused.max()))}
+    return np.flatnonzero(fused >= min(THRESHOLD * fused.std(), fused.max())).tolist()
+
+
+def _set_apart(elements: list[tuple[int, str, bool, bool]], nodes: list[tuple[int, str]]) -> list[tuple[int, str, bool, bool]]:
+    """Elements named as furniture are set apart with all inside, but not those around the main text.
+
+    These are the elements around the article or main element with the most
+    text of its own.  When hardly any text that the path ratios select there
+    would be left, they are also those that hold more than half of it.
+    """
+    lines = {e: _above(elements, e) for e in {e for e, _ in nodes}}
+    own: dict[int, float] = {}
+    for e, t in nodes:
+        holder = next((a for a in reversed(lines[e]) if elements[a][1] in ("article", "main")), 0)
+        if holder:
+            own[holder] = own.get(holder, 0) + len(t) / (2 if any(elements[a][3] for a in lines[e]) else 1)
+    best = max(own, key=own.__getitem__) if own else 0
+    spared = set(_above(elements, best))
+    inside = [(e, t) for e, t in nodes if best in lines[e]]
+    held: dict[int, int] = {}
+    free = total = 0
+    for e, t in (inside[i] for i in _selected(elements, inside, lines)):
+        named = [a for a in lines[e] if elements[a][3] and a not in spared]
+        total += len(t)
+        free += 0 if named else len(t)
+        for a in named:
+            held[a] = held.get(a, 0) + len(t)
+    if free < MIN_FREE * total:
+        spared |= {a for a, n in held.items() if 2 * n > total}
+    out: list[tuple[int, str, bool, bool]] = []
+    for e, (parent, tag, apart, named) in enumerate(elements):
+        out.append((parent, tag, apart or named and e not in spared or parent >= 0 and out[parent][2], named))
+    return out
+
+
+def _article(elements: list[tuple[int, str, bool, bool]], nodes: list[tuple[int, str]]) -> set[int]:
+    """The elements around all text that the path ratios select."""
+    lines = {e: _above(elements, e) for e in {e for e, _ in nodes}}
+    chosen = {nodes[i][0] for i in _selected(elements, nodes, lines)}
     common = lines[next(iter(chosen))]
     for e in chosen:
         common = [a for a, b in zip(common, lines[e]) if a == b]
@@ -128,6 +166,9 @@ def main_text(html: str) -> str:
     parser.close()
     elements = parser.elements
     nodes = [(e, t) for e, t in parser.pieces if t.strip() and not elements[e][2]]
+    if nodes and any(named for *_, named in elements):
+        elements = _set_apart(elements, nodes)
+        nodes = [(e, t) for e, t in nodes if not elements[e][2]]
     if not nodes:
         return ""
     root = _article(elements, nodes)
@@ -147,8 +188,8 @@ def main_text(html: str) -> str:
 def extract_text(html: Column | str) -> Column:
     """The article text of each page, empty when there is none or the page is null.
 
-    Elements that hold page furniture by their tag, class, id or role are left
-    out.  The rest is grouped by tag path: mean length and mean punctuation of
+    Elements that hold page furniture by their tag are left out, and so are
+    those named so by class, id or role, unless the main text stands in them.  The rest is grouped by tag path: mean length and mean punctuation of
     a path's nodes are smoothed along the page and multiplied, and the nodes
     above a threshold mark the article.  Everything inside the element around
     them is kept, short blocks too, with single spaces between words.

@@ -21,6 +21,18 @@ def test_furniture_goes_and_the_whole_article_stays():
     assert main_text(page(f"<article><header><h1>T</h1></header><p><b>{LONG}<br></article><footer>x</footer>")) == f"T {LONG}"
 
 
+def test_a_furniture_word_on_a_wrapper_keeps_the_article():
+    """Made-up pages."""
+    text, side = f"<h1>Head</h1><p>{LONG}</p><p>{LONG}</p>", f'<div class="sidebar"><p>Side, {LONG}</p></div>'
+    want = f"Head{LONG}{LONG}"
+    for body in (f'<div class="content has-sidebar"><article>{text}</article>{side}</div>',
+                 f'<div id="page" class="no-comments"><article>{text}</article></div>',
+                 f'<div id="page" class="no-comments"><div class="post">{text}</div>{side}</div>',
+                 f'<main><div class="content has-sidebar">{text}</div>{side}</main>',
+                 f'<main>{text}<section class="comments"><article>{LONG * 2}</article><article>{LONG}</article></section></main>'):
+        assert main_text(page(body)).replace(" ", "") == want.replace(" ", ""), body
+
+
 def test_odd_pages(spark):
     rows = [(None, ""), ("", ""), ("plain text", "plain text"), ("<p>a</p", "a"), (page(""), ""), ("<p>a&nbsp;&#233;&lt;b", "a é<b"),
             (page("<article>" + "<p>word, word.</p>" * 20_000 + "</article>"), " ".join(["word, word."] * 20_000)),
