@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number such as 12, -0.5, 3. or .25 (no exponent).
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
-# The same, with blanks allowed around the number.
+# An optional minus sign, digits, and a point only before further digits.
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+# A decimal number with blanks allowed around the number.
 PADDED_DECIMAL_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[ \t]*\z"
 # Leading or trailing characters at or below U+0020 (what Java's trim removes).
 CONTROL_EDGES_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
@@ -52,15 +54,10 @@ def to_doubles(arr: Column) -> Column:
 
 
 def whitespace_fields(line: Column) -> Column:
-    """Fields of a line separated by runs of white space, ignoring blanks at either end."""
-    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+    """Fields of a line separated by runs of ASCII white space, ignoring white space at either end."""
+    return F.split(F.regexp_replace(line, r"^[ \t-\r]+|[ \t-\r]+\z", ""), r"[ \t-\r]+")
 
 
-def digits_only_doubles(arr: Column, keep_point: bool = False) -> Column:
-    """Each token with every non-digit removed, as a double; a token left empty is null.
-
-    With ``keep_point`` the decimal point survives too, so "1,234.5" reads
-    1234.5 instead of 12345.0.  Signs are always removed.
-    """
-    pattern = r"[^0-9.]" if keep_point else r"[^0-9]"
-    return F.transform(arr, lambda x: F.regexp_replace(x, pattern, "").try_cast("double"))
+def number_characters(arr: Column) -> Column:
+    """Each field with only its digits, points and minus signs, so that "$42,666" becomes "42666"."""
+    return F.transform(arr, lambda x: F.regexp_replace(x, r"[^0-9.\-]", ""))

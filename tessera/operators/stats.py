@@ -39,24 +39,22 @@ def numeric_profile(df: DataFrame, columns: Sequence[str], name_col: str = "colu
     return _unpivot_struct_rows(row, entries)
 
 
-def _positions(df: DataFrame, array_col: str) -> DataFrame:
-    """(feature, x) rows: one per array element, for per-position aggregates.
+def array_nan_profile(df: DataFrame, array_col: str, size: int) -> DataFrame:
+    """Per array position: n (not NaN), n_nan, mean, sample stddev, min, max over non-NaN values.
 
-    The aggregate that follows is partial on each task, so the shuffle
-    carries one row per feature per task, whatever the input size.
+    One aggregate over whole rows: each task hands on a single row, whatever
+    the number of rows and positions.  No rows give no result.
     """
-    return df.select(F.posexplode(array_col).alias("feature", "x"))
-
-
-def array_nan_profile(df: DataFrame, array_col: str) -> DataFrame:
-    """Per array position: n (not NaN), n_nan, mean, sample stddev, min, max over non-NaN values."""
-    e = _positions(df, array_col)
-    x = F.when(~F.isnan("x"), F.col("x"))
-    return (e.groupBy("feature").agg(F.count(x).alias("n"), F.count_if(F.isnan("x")).cast("bigint").alias("n_nan"),
-                                     F.avg(x).alias("mean"), F.stddev_samp(x).alias("sd"),
-                                     F.min(x).alias("min"), F.max(x).alias("max"))
-            .select(F.col("feature").cast("int").alias("feature"), "n", "n_nan", "mean",
-                    F.when(F.col("n") >= 2, F.col("sd")).alias("stddev"), "min", "max"))
+    aggs = []
+    for i in range(size):
+        x = F.when(~F.isnan(F.col(array_col)[i]), F.col(array_col)[i])
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"), F.stddev_samp(x).alias(f"s{i}"),
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = df.agg(F.count(array_col).alias("n_rows"), *aggs).where("n_rows > 0")
+    return _unpivot_struct_rows(row, [
+        F.struct(F.lit(i).alias("feature"), F.col(f"n{i}").alias("n"), (F.col("n_rows") - F.col(f"n{i}")).alias("n_nan"),
+                 F.col(f"a{i}").alias("mean"), F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("stddev"),
+                 F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max")) for i in range(size)])
 
 
 def array_moments(df: DataFrame, array_col: str) -> DataFrame:
@@ -77,21 +75,27 @@ def array_moments(df: DataFrame, array_col: str) -> DataFrame:
         F.col("x.n_nonzero").cast("bigint").alias("n_nonzero"))
 
 
-def pearson_matrix(df: DataFrame, array_col: str) -> DataFrame:
-    """Pearson r for every ordered pair (i, j) of array positions, in long form.
+def pearson_matrix(df: DataFrame, array_col: str, size: int) -> DataFrame:
+    """Pearson r for every ordered pair (i, j) of the ``size`` array positions, in long form.
 
     Spark ML's correlation aggregates the mean-centred Gramian of the rows in
     one tree aggregation (k x k numbers per task, whatever the row count).
-    The diagonal is 1.0 and off-diagonal entries of a constant position are
-    NaN.  The k x k result is the only thing on the driver.
+    The diagonal is 1.0; off it, a position with fewer than two different
+    values gives NaN.  Values are taken relative to the first row, which leaves
+    r as it is and makes a constant position exactly zero.  The k x k result is
+    the only thing on the driver.
     """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Correlation
 
-    vectors = df.select(array_to_vector(array_col).alias("v"))
-    matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
-    k = matrix.shape[0]
-    rows = [(i, j, float(matrix[i, j])) for i in range(k) for j in range(k)]
+    head = df.select(array_col).head(2)
+    matrix = None
+    if len(head) == 2:
+        origin = F.array(*[F.lit(x) for x in head[0][0]])
+        shifted = df.select(array_to_vector(F.zip_with(array_col, origin, lambda x, x0: x - x0)).alias("v"))
+        matrix = Correlation.corr(shifted, "v", "pearson").first()[0].toArray()
+    rows = [(i, j, 1.0 if i == j else float("nan") if matrix is None else float(matrix[i, j]))
+            for i in range(size) for j in range(size)]
     return df.sparkSession.createDataFrame(rows, "i INT, j INT, r DOUBLE")
 
 

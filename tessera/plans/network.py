@@ -105,7 +105,7 @@ SELECT p.features, p.label, coalesce(i.label_index, -1.0) AS label_index FROM p
 
 def connection_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r for all 1444 ordered feature pairs; NaN off the diagonal for constant features."""
-    return pearson_matrix(parsed_frame(spark, data_dir), "features")
+    return pearson_matrix(parsed_frame(spark, data_dir), "features", N_FEATURES)
 
 
 CONNECTION_CORR_MATRIX_SQL = f"""
@@ -138,7 +138,7 @@ def connection_corr_pairs_ranked(spark: SparkSession, data_dir: str) -> DataFram
 
 def connection_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, NaN count, mean, sample deviation, min and max of each feature."""
-    return array_nan_profile(parsed_frame(spark, data_dir), "features")
+    return array_nan_profile(parsed_frame(spark, data_dir), "features", N_FEATURES)
 
 
 CONNECTION_COLUMN_STATS_SQL = f"""

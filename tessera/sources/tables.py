@@ -31,6 +31,9 @@ SCHEMAS: dict[str, StructType] = {
     "cover_lines": _LINE,
     "connection_lines": _LINE,
     "visit_lines": _LINE,
+    # housing areas and state statistics: raw lines of numbers
+    "housing_lines": _LINE,
+    "state_stat_lines": _LINE,
     # mail: one whole file per row
     "mail_files": _schema(("path", StringType()), ("text", StringType())),
     # network incidents

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["user_plays", "artist_alias_lines", "artist_name_lines", "movie_ratings", "cover_lines",
-          "mail_files", "connection_lines", "visit_lines", "incidents", "severity_types",
+          "mail_files", "housing_lines", "state_stat_lines", "connection_lines", "visit_lines", "incidents", "severity_types",
           "event_types", "log_features"]
 
 

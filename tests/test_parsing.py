@@ -2,25 +2,14 @@ import re
 
 from pyspark.sql import functions as F
 
-from tessera.functions.parsing import digits_only_doubles, whitespace_fields
+from tessera.functions.parsing import number_characters, whitespace_fields
 
 
-def _digits(token, keep_point):
-    kept = re.sub(r"[^0-9.]" if keep_point else r"[^0-9]", "", token)
-    try:
-        return float(kept) if kept else None
-    except ValueError:
-        return None
-
-
-def test_whitespace_fields_and_digit_stripping(spark):
-    lines = ["  12 3.5\t-7  ", "a1b2 1,234.5 $9", "", "x . 1.2.3", "\t42"]
+def test_whitespace_fields_and_number_characters(spark):
+    lines = ["  12 3.5\t-7  ", "a1b2 $-1,234.5% $9", "", " \x0b", "x . 1.2.3(e)", "\t42\r"]
     df = spark.createDataFrame([(s,) for s in lines], "line STRING").select(
         "line", whitespace_fields(F.col("line")).alias("f"))
-    df = df.select("line", "f", digits_only_doubles(F.col("f")).alias("d"),
-                   digits_only_doubles(F.col("f"), keep_point=True).alias("dp"))
-    for r in df.collect():
+    for r in df.select("line", "f", number_characters(F.col("f")).alias("n")).collect():
         fields = r.line.split() or [""]
         assert r.f == fields
-        assert r.d == [_digits(t, False) for t in fields]
-        assert r.dp == [_digits(t, True) for t in fields]
+        assert r.n == [re.sub(r"[^0-9.-]", "", t) for t in fields]
