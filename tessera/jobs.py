@@ -14,6 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from tessera.operators.io import path_exists
+from tessera.sources.tables import table_path
+
 
 class UsageError(ValueError):
     """A job was started without a usable input or output location."""
@@ -23,11 +26,8 @@ def require_input(spark: SparkSession, data_dir: str | None, tables: list[str])
     """Stop with a usage error unless every named source table exists under ``data_dir``."""
     if not data_dir:
         raise UsageError("an input location is required")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
-        if not path.getFileSystem(conf).exists(path):
+        if not path_exists(spark, table_path(data_dir, t)):
             raise UsageError(f"input table {t} not found under {data_dir}")
 
 

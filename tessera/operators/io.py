@@ -36,6 +36,12 @@ def result_path(spark: SparkSession, out_dir: str | None, *parts: str) -> str:
     return output_path(spark, *parts)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can read."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def source_tag(path: str) -> str:
     """A short name for the source at ``path``, to keep apart what each source brought."""
     return hashlib.sha1(path.encode()).hexdigest()[:12]

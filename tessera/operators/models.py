@@ -22,9 +22,13 @@ INT_MAX = 2**31 - 1
 
 
 def fit_grid(fit_one: Callable[[dict], object], grid: Sequence[dict], parallelism: int = 4) -> list:
-    """Run ``fit_one`` for each grid point, several at a time (Spark schedules the jobs)."""
+    """Run ``fit_one`` for each grid point, several at a time (Spark schedules the jobs).
+
+    Points start in the order given, each as soon as a fit has ended: put the
+    slowest first.
+    """
     with ThreadPool(max(1, min(parallelism, len(grid)))) as pool:
-        return pool.map(fit_one, list(grid))
+        return pool.map(fit_one, list(grid), chunksize=1)
 
 
 def ids_fit_int(df: DataFrame, *cols: str) -> bool:
@@ -80,10 +84,11 @@ def als_blocks(df: DataFrame) -> int:
 
     Every ALS step runs one task per block, but ratings are grouped by (user
     block, item block), so the count must stay far below the shuffle
-    partitions of a large cluster.  It lies between 8 and 1,000.
+    partitions of a large cluster.  It lies between 2 and 1,000.  The rows are
+    counted here, so call this once for all fits of a grid.
     """
     asked = df.sparkSession.conf.get("spark.tessera.als.blocks", None)
-    return int(asked) if asked else min(max(8, df.count() // 1_000_000), 1000)
+    return int(asked) if asked else min(max(2, df.count() // 1_000_000), 1000)
 
 
 def als(rank: int, max_iter: int, reg: float, implicit: bool = False, alpha: float = 1.0,

@@ -72,6 +72,17 @@ def connection_confusion_matrix(spark: SparkSession, data_dir: str, seed: int =
     return multiclass_confusion(pooled, "class", "prediction")
 
 
+def connection_label_rare_recall(spark: SparkSession, data_dir: str, seed: int = 42, rare_share: float = 0.01) -> DataFrame:
+    """Recall of the cross-validated forest per label; attack kinds below ``rare_share`` of the records are marked rare."""
+    _, pooled = kfold(labelled_rows(spark, data_dir, seed), seed=seed)
+    counts = pooled.groupBy(F.col("class").alias("label_index")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("class")).alias("n_correct"))
+    names = network.indexed_frame(spark, data_dir).where("label_index >= 0").select("label_index", "label").distinct()
+    rare = (F.col("label") != "normal.") & (F.col("n") < rare_share * pooled.count())
+    return counts.join(names, "label_index").select("label", "n", rare.alias("rare"), "n_correct",
+                                                    (F.col("n_correct") / F.col("n")).alias("recall"))
+
+
 def feature_gain(spark: SparkSession, rows: DataFrame, seed: int, model_path: str) -> DataFrame:
     """Per feature position: split count and mean gain of a forest fit on all rows, ranked."""
     data = rows.select(array_to_vector("features").alias("fv"), "class")

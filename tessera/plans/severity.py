@@ -102,7 +102,7 @@ def log_loss(p: Column, severity: Column) -> Column:
 
 
 def incident_severity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42,
-                          reg: float = 0.01) -> DataFrame:
+                          reg: float = 0.05) -> DataFrame:
     """Whole job: severity probabilities of every unlabelled incident, from a model of the labelled ones.
 
     A fifth of the labelled incidents is held out to compare the model's log

@@ -1,40 +1,31 @@
 """Keep the current-ratings table up to date from a stream of rating events.
 
-The stream appends events to an event log with Spark's parquet file sink.  Its
-checkpoint records which input files were read and the log which files belong
-to it, so a restart neither loses an event nor counts one twice.  When the
-stream has caught up, the table is rebuilt from the log: the latest rating of
-every (user, movie), whatever order the events came in.
+Every micro-batch is merged as a delivery of its own.  The stream's checkpoint
+records which files each batch read; a batch that is run again after a stop has
+the same number and the same files, and merging it again changes nothing.  So a
+restart neither loses an event nor counts one twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators.io import source_tag, write_and_reload
-from tessera.plans.movies import current_ratings, validate
+from tessera.operators.io import source_tag
+from tessera.plans.rating_merge import current_table, merge_delivery
 from tessera.session import output_path
 from tessera.sources.tables import SCHEMAS, table_path
 
 
-def start_log(spark: SparkSession, source_path: str, log_dir: str, checkpoint: str,
-              max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start appending the events of parquet files under ``source_path`` to the log."""
+def start_merge(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int | None = None,
+                available_now: bool = True) -> StreamingQuery:
+    """Start merging the events of parquet files under ``source_path`` into the table of ``folder``."""
     reader = spark.readStream.schema(SCHEMAS["movie_ratings"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(source_path).writeStream.format("parquet").option("path", log_dir).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
-
-
-def merge_log(spark: SparkSession, log_dir: str, table_dir: str) -> DataFrame:
-    """Replace the current-ratings table with the state of the whole log, and return it."""
-    events = validate(spark.read.schema(SCHEMAS["movie_ratings"]).parquet(log_dir))
-    return write_and_reload(current_ratings(events.where(F.col("reason").isNull())), table_dir)
+    writer = reader.parquet(source_path).writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(
+        lambda events, batch: merge_delivery(events, batch, folder))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
 def movie_ratings_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,6 +33,6 @@ def movie_ratings_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str
     # A stream reads folders and patterns only; the pattern also names a table that is a single file.
     source = table_path(data_dir, "movie_ratings[.]parquet").removesuffix(".parquet")
     # One checkpoint per source: a stream's progress belongs to the files it reads.
-    base = out_dir.rstrip("/") if out_dir else output_path(spark, "ratings_stream", source_tag(source))
-    start_log(spark, source, f"{base}/events", f"{base}/_checkpoint").awaitTermination()
-    return merge_log(spark, f"{base}/events", f"{base}/current_ratings")
+    folder = out_dir.rstrip("/") if out_dir else output_path(spark, "ratings_stream", source_tag(source))
+    start_merge(spark, source, folder).awaitTermination()
+    return current_table(spark, folder)

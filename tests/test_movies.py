@@ -1,10 +1,13 @@
 import os
+import shutil
 import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from tessera.plans import movies
+from tessera.plans import movies, rating_merge
 from tessera.streaming import ratings_upsert
 from tests.conftest import assert_same_rows
 
@@ -33,17 +36,16 @@ def test_stream_restart_equals_batch(spark, data01):
     events = spark.read.parquet(os.path.join(data01, "movie_ratings.parquet"))
     # Cut the events into shuffled files, so late rows arrive in later batches.
     parts = events.withColumn("_f", F.floor(F.rand(3) * 6)).cache()
-    table, log, ckpt = (os.path.join(work, name) for name in ("table", "log", "ckpt"))
+    table = os.path.join(work, "table")
     for f in range(3):
         parts.where(F.col("_f") == f).drop("_f").write.mode("append").parquet(src)
-    ratings_upsert.start_log(spark, src, log, ckpt, max_files_per_trigger=1).awaitTermination()
-    ratings_upsert.merge_log(spark, log, table)
+    ratings_upsert.start_merge(spark, src, table, max_files_per_trigger=1).awaitTermination()
     # Restart after more files have arrived: nothing lost, nothing counted twice.
     for f in range(3, 6):
         parts.where(F.col("_f") == f).drop("_f").write.mode("append").parquet(src)
-    ratings_upsert.start_log(spark, src, log, ckpt, max_files_per_trigger=2).awaitTermination()
-    ratings_upsert.start_log(spark, src, log, ckpt).awaitTermination()
-    got = ratings_upsert.merge_log(spark, log, table)
+    ratings_upsert.start_merge(spark, src, table, max_files_per_trigger=2).awaitTermination()
+    ratings_upsert.start_merge(spark, src, table).awaitTermination()
+    got = rating_merge.current_table(spark, table)
     want = movies.current_frame(spark, data01)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -55,6 +57,74 @@ def test_stream_query_on_one_file_twice(spark, data01, tmp_path):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_deliveries_match_sql(spark, data01, odd, tmp_path):
+    for d in (data01, odd):
+        assert_same_rows(rating_merge.rating_delivery_merge_job(spark, d, f"{tmp_path}/{os.path.basename(d)}"), rating_merge.RATING_DELIVERIES_SQL, d)
+    folder = f"{tmp_path}/sf0.01/rating_deliveries"
+    want, got = movies.current_frame(spark, data01), rating_merge.current_table(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    assert rejected.count() == rejected.where("reason is not null").count() == rating_merge.merged_deliveries(spark, folder).agg(F.sum("n_rejected")).first()[0]
+
+
+def test_deliveries_in_any_order_and_twice(spark, tmp_path):
+    # Made-up events: (user, movie, rating, time); the last delivery holds only an invalid one.
+    schema = "user_id long, movie_id long, rating double, rated_at long"
+    given = [[(1, 1, 3.0, 10), (1, 1, 2.0, 9), (2, 1, 1.0, 5)], [(1, 1, 4.0, 25), (1, 2, 5.0, 11)], [(3, 3, 9.0, 1)]]
+    want = [(1, 1, 4.0, 25, 5, 3), (1, 2, 5.0, 11, 1, 1), (2, 1, 1.0, 5, 5, 1)]
+    for order in ((0, 1, 2), (2, 1, 0)):
+        folder = f"{tmp_path}/{order[0]}"
+        for k in order * 2:
+            rating_merge.merge_delivery(spark.createDataFrame(given[k], schema), k, folder)
+        # A stop before the delivery was recorded: it is merged once more, and counts as before.
+        again = f"{tmp_path}/again{order[0]}"
+        shutil.copytree(f"{folder}/current", f"{again}/current")
+        rating_merge.merge_delivery(spark.createDataFrame(given[1], schema), 1, again)
+        assert sorted(map(tuple, rating_merge.current_table(spark, folder).collect())) == want
+        assert sorted(map(tuple, rating_merge.current_table(spark, again).collect())) == want
+        assert rating_merge.merged_deliveries(spark, again).first().n_updated == 1
+        assert rating_merge.merged_deliveries(spark, folder).agg(F.sum("n_new"), F.max("n_current")).first() == (3, 3)
+
+
+def test_only_parts_of_the_delivery_are_replaced(spark, tmp_path):
+    schema = "user_id long, movie_id long, rating double, rated_at long"
+    rating_merge.merge_delivery(spark.createDataFrame([(u, 1, 3.0, 1) for u in range(100)], schema), 0, str(tmp_path))
+    before = {str(f): f.stat().st_mtime_ns for f in tmp_path.glob("current/part=*/*.parquet")}
+    rating_merge.merge_delivery(spark.createDataFrame([(7, 1, 4.0, 2)], schema), 1, str(tmp_path))
+    after = {str(f): f.stat().st_mtime_ns for f in tmp_path.glob("current/part=*/*.parquet")}
+    assert len(before.keys() - after.keys()) == 1 and len(before.items() & after.items()) == len(before) - 1
+
+
+def test_suggestions_are_the_best_unrated_movies(spark, data01, tmp_path):
+    got = movies.movie_suggestion_job(spark, data01, str(tmp_path)).collect()
+    current = movies.current_frame(spark, data01).select("user_id", "movie_id").collect()
+    rated = {}
+    for u, m in current:
+        rated.setdefault(u, set()).add(m)
+    model = ALSModel.load(f"{tmp_path}/movie_suggestion_model")
+    factors = [{r.id: np.array(r.features, np.float32) for r in f.collect()} for f in (model.userFactors, model.itemFactors)]
+    items = sorted(factors[1])
+    table = np.stack([factors[1][i] for i in items])
+    found = {}
+    for r in sorted(got, key=lambda r: r["rank"]):
+        found.setdefault(r.user_id, []).append((r["rank"], r.movie_id, r.score))
+    assert found.keys() == rated.keys() and set(items) == {m for _, m in current}
+    for user, rows in found.items():
+        scores = dict(zip(items, table @ factors[0][user]))
+        free = sorted((s for m, s in scores.items() if m not in rated[user]), reverse=True)
+        assert [r[0] for r in rows] == list(range(1, min(10, len(free)) + 1)) and not rated[user] & {r[1] for r in rows}
+        assert np.allclose([r[2] for r in rows], free[:10], atol=1e-4) and len({r[1] for r in rows}) == len(rows)
+
+
+def test_personal_ratings_are_all_in_training(spark, data01):
+    current = movies.current_frame(spark, data01)
+    user = movies.default_user(spark, data01)
+    train, val, test = movies._sets(current, user)
+    assert train.where(F.col("user_id") == user).count() == current.where(F.col("user_id") == user).count() > 0
+    assert val.unionByName(test).where(F.col("user_id") == user).count() == 0
+    assert train.count() + val.count() + test.count() == current.count()
+
+
 def test_recommender_job_uses_the_written_baseline(spark, data01, tmp_path):
     best = movies.movie_recommender_job(spark, data01, str(tmp_path)).where("best").collect()
     base = spark.read.parquet(f"{tmp_path}/mean_baseline_rmse").where("eval_set = 'test'").first().rmse
