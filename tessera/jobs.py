@@ -1,6 +1,6 @@
 """Command-line entry point for the whole jobs.
 
-    python -m tessera.jobs JOB --data DIR --out DIR [--seed N] [--user ID]
+    python -m tessera.jobs JOB --data DIR --out DIR [--seed N] [--user ID] [--mail DIR] [--pipeline DIR]
 
 Each job reads its sources from ``--data`` and writes its tables, models and
 quarantined rows under ``--out``; rerunning with the same arguments replaces
@@ -10,6 +10,7 @@ earlier outputs.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,8 @@ def require_input(spark: SparkSession, data_dir: str | None, tables: list[str])
 
 
 def _jobs():
-    from tessera.plans import cover_models, incidents, movies, network_models, recommend, spam, visits
+    from tessera.plans import (anomalies, cover_models, housing, incidents, movies, network_models, rating_merge, recommend,
+                               severity, spam, spot_recommendations, states, visits)
     return {
         "music_rating_model": recommend.music_rating_model_job,
         "music_implicit_recommender": recommend.music_implicit_recommender_job,
@@ -43,6 +45,14 @@ def _jobs():
         "network_feature_selection": network_models.network_feature_selection_job,
         "spot_itemset": visits.spot_itemset_job,
         "incident_profile": incidents.incident_profile_job,
+        "incident_severity": severity.incident_severity_job,
+        "movie_suggestion": movies.movie_suggestion_job,
+        "rating_delivery_merge": rating_merge.rating_delivery_merge_job,
+        "spot_recommendation": spot_recommendations.spot_recommendation_job,
+        "connection_anomaly": anomalies.connection_anomaly_job,
+        "housing_feature_selection": housing.housing_feature_selection_job,
+        "mail_folder_scoring": spam.mail_folder_scoring_job,
+        "state_correlation": states.state_correlation_job,
     }
 
 
@@ -57,6 +67,14 @@ JOB_TABLES = {
     "network_feature_selection": ["connection_lines"],
     "spot_itemset": ["visit_lines"],
     "incident_profile": ["incidents", "severity_types", "event_types", "log_features"],
+    "incident_severity": ["incidents", "severity_types", "event_types", "log_features"],
+    "movie_suggestion": ["movie_ratings"],
+    "rating_delivery_merge": ["movie_ratings"],
+    "spot_recommendation": ["visit_lines"],
+    "connection_anomaly": ["connection_lines"],
+    "housing_feature_selection": ["housing_lines"],
+    "mail_folder_scoring": ["mail_files"],
+    "state_correlation": ["state_stat_lines"],
 }
 
 
@@ -68,6 +86,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", required=True, help="folder for the job's outputs")
     parser.add_argument("--seed", type=int, default=42)
     parser.add_argument("--user", type=int, default=None, help="personal user (movie job)")
+    parser.add_argument("--mail", default=None, help="folder of new mail files (mail folder job)")
+    parser.add_argument("--pipeline", default=None, help="folder of a saved spam filter (mail folder job)")
     args = parser.parse_args(argv)
     from tessera.session import build_session
     spark = build_session()
@@ -77,11 +97,9 @@ def main(argv: list[str] | None = None) -> int:
         print(f"tessera.jobs: {err}", file=sys.stderr)
         return 2
     kwargs = {"out_dir": args.out}
-    if args.job in ("music_rating_model", "music_implicit_recommender", "movie_recommender",
-                    "cover_classifier", "cover_forest_stacking", "spam_filter", "network_feature_selection"):
-        kwargs["seed"] = args.seed
-    if args.job == "movie_recommender":
-        kwargs["user_id"] = args.user
+    takes = inspect.signature(jobs[args.job]).parameters
+    given = {"seed": args.seed, "user_id": args.user, "mail_folder": args.mail, "pipeline": args.pipeline}
+    kwargs |= {name: value for name, value in given.items() if name in takes}
     jobs[args.job](spark, args.data, **kwargs).show(20, truncate=False)
     return 0
 

@@ -7,7 +7,10 @@ what an earlier attempt left and never appends to it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import output_path
@@ -24,6 +27,27 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_text_files(texts: DataFrame, folder: str) -> DataFrame:
+    """Write every row (path, text) as a file of its own; return the rows (path, file) that say which is which.
+
+    A file holds the text's bytes and nothing else.  Its name is a digest of
+    the path, so a task that runs again writes the same file again.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, root = FileSystem.from_uri(folder)
+        for batch in batches:
+            names = []
+            for path, text in zip(*batch.columns):
+                digest = hashlib.sha256(path.as_py().encode()).hexdigest()
+                names.append(f"{digest[:2]}/{digest}.txt")
+                target.create_dir(f"{root}/{digest[:2]}")
+                with target.open_output_stream(f"{root}/{names[-1]}") as out:
+                    out.write((text.as_py() or "").encode())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string())], ["path", "file"])
+
+    return texts.select("path", "text").mapInArrow(write, "path string, file string")
+
+
 def quarantine(rejected: DataFrame, spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Keep rejected rows, with their reason, apart from the good ones."""
     path = f"{out_dir.rstrip('/')}/rejected/{name}" if out_dir else output_path(spark, "rejected", name)

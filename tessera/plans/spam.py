@@ -5,6 +5,8 @@ vectors, threshold sweeps and word vectors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import UNICODE_SPACE_PATTERN, clean_mail_text
 from tessera.operators.evaluation import auc_rank_sum, binary_confusion, roc_points, threshold_confusion
-from tessera.operators.io import quarantine, result_path, write_and_reload, write_table
+from tessera.operators.io import quarantine, result_path, write_and_reload, write_table, write_text_files
 from tessera.operators.models import fit_grid
 from tessera.operators.sampling import split_parts, with_uniform
 from tessera.plans import mail
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, new_output_path
+from tessera.sources.text import read_whole_files
 
 SWEEP = [round(0.05 * k, 2) for k in range(1, 20)]
 
@@ -94,10 +97,11 @@ def mail_spam_logistic_cv(spark: SparkSession, data_dir: str, seed: int = 42, ou
 
 
 def score_mail(files: DataFrame, model: PipelineModel | str) -> DataFrame:
-    """Spam probability and prediction of mail files (path, text) by a fitted pipeline or the folder it was saved in."""
+    """Length, spam probability and prediction of mail files (path, text) by a fitted pipeline or the folder it was saved in."""
     fitted = PipelineModel.load(model) if isinstance(model, str) else model
-    clean = files.select("path", clean_mail_text(F.coalesce("text", F.lit(""))).alias("clean_text"))
-    return _spam_prob(fitted.transform(clean)).select("path", "p_spam", "prediction")
+    text = F.coalesce("text", F.lit(""))
+    clean = files.select("path", F.length(text).cast("bigint").alias("n_chars"), clean_mail_text(text).alias("clean_text"))
+    return _spam_prob(fitted.transform(clean)).select("path", "n_chars", "p_spam", "prediction")
 
 
 TREE_GRID = [{"impurity": i, "depth": d, "bins": b} for i in ("gini", "entropy") for d in (10, 20, 30)
@@ -174,3 +178,27 @@ def spam_filter_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_table(holdout_report(held), result_path(spark, out_dir, "spam_logistic_holdout"))
     write_table(threshold_confusion(held, "p_spam", "label", SWEEP), result_path(spark, out_dir, "spam_threshold_sweep"))
     return write_and_reload(spark.createDataFrame(rows, CV_SCHEMA), result_path(spark, out_dir, "spam_cv"))
+
+
+def mail_folder_scoring_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, mail_folder: str | None = None,
+                            pipeline: str | None = None, seed: int = 42) -> DataFrame:
+    """Whole job: every file of a mail folder, read whole and scored by a saved pipeline without fitting it again.
+
+    Without ``mail_folder`` the mail of ``data_dir`` is first written as one
+    file each, and keeps its paths.  Without ``pipeline``, the folder of a saved
+    one, a pipeline is first trained on that mail and saved.
+    """
+    if pipeline is None:
+        pipeline = result_path(spark, out_dir, "spam_pipeline")
+        _, best = logistic_cv(cut_lineage(mail.clean_frame(spark, data_dir)), seed)
+        best.write().overwrite().save(pipeline)
+    if mail_folder is None:
+        inbox = new_output_path(spark, "inbox") if out_dir is None else f"{result_path(spark, out_dir, 'inbox')}/{uuid.uuid4().hex[:12]}"
+        index = write_and_reload(write_text_files(mail.read_table(spark, data_dir, "mail_files"), inbox),
+                                 result_path(spark, out_dir, "inbox_index"))
+        files = read_whole_files(spark, inbox).withColumn("file", F.regexp_extract("path", "[^/]+/[^/]+$", 0)).drop("path").join(
+            index, "file")
+    else:
+        files = read_whole_files(spark, mail_folder)
+    scored = score_mail(files, pipeline).withColumnRenamed("p_spam", "probability")
+    return write_and_reload(scored, result_path(spark, out_dir, "scored_folder"))

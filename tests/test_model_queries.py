@@ -122,10 +122,19 @@ def test_spam_job_and_new_mail(spark, data, tmp_path):
     inbox.mkdir()
     (inbox / "one.txt").write_bytes(b"win a prize\r\nnow")
     (inbox / "two.txt").write_bytes("café\n\n".encode())
+    (inbox / "no text é%20.txt").write_bytes(b"")
     files = read_whole_files(spark, str(inbox))
-    assert {os.path.basename(r.path): r.text for r in files.collect()} == {"one.txt": "win a prize\r\nnow", "two.txt": "café\n\n"}
+    assert {os.path.basename(r.path): r.text for r in files.collect()} == {"one.txt": "win a prize\r\nnow", "two.txt": "café\n\n", "no text é%20.txt": ""}
     scored = spam.score_mail(files, f"{tmp_path}/spam_pipeline").collect()
-    assert len(scored) == 2 and all(0 <= r.p_spam <= 1 and r.prediction in (0.0, 1.0) for r in scored)
+    assert len(scored) == 3 and all(0 <= r.p_spam <= 1 and r.prediction in (0.0, 1.0) for r in scored)
+    # The table's own mail, written as files: the saved pipeline scores it as it did before it was saved.
+    job = lambda folder=None: {r.path: tuple(r) for r in spam.mail_folder_scoring_job(
+        spark, data, f"{tmp_path}/scored", folder, f"{tmp_path}/spam_pipeline").collect()}
+    before = {r.path: (r.path, r.n_chars, r.p_spam, r.prediction) for r in spark.read.parquet(f"{tmp_path}/scored_mail").collect()}
+    mails = {r.path: r.text for r in spark.read.parquet(f"{data}/mail_files.parquet").collect()}
+    found = job()
+    assert found == before == job() and {p: r[1] for p, r in found.items()} == {p: len(t) for p, t in mails.items()}
+    assert len(job(str(inbox))) == 3 and not (tmp_path / "scored" / "spam_pipeline").exists()
 
 
 def test_spam_tree_curve(spark, data):
