@@ -1,3 +1,5 @@
+import time
+
 from tessera.llm.html_text import extract_text, main_text
 
 LONG = "A long sentence, with commas, that goes on; and ends here. Another one follows, as it should."
@@ -33,6 +35,26 @@ def test_a_furniture_word_on_a_wrapper_keeps_the_article():
         assert main_text(page(body)).replace(" ", "") == want.replace(" ", ""), body
 
 
+def test_menus_go_and_names_that_only_sound_like_furniture_stay():
+    """Made-up pages."""
+    menu = '<ul class="links"><li><a href="/a">One</a><li><a href="/b">Two</a><li><a href="/c">Three</a></ul>'
+    text = f'<p>{LONG}</p><p>{LONG}</p>'
+    parts = ('<section id="search-methods"><h2>Search</h2><p>We looked for it.</p></section><div class="share-price">12 pounds</div>'
+             '<p>See <a href="/x">this</a>, <a href="/y">that</a> and <a href="/z">more</a> of it.</p>')
+    want = f"{LONG} {LONG} Search We looked for it. 12 pounds See this, that and more of it."
+    for body in (f"<article>{menu}{text}{parts}</article>", f"{menu}<div>{text}{menu}{parts}</div>", f"<div><div>{menu}{text}{parts}</div>{menu}</div>"):
+        for name in ("share-buttons", "siteHeader", "related posts", "comments-1"):
+            assert main_text(page(body + f'<div class="{name}"><p>{LONG}</p></div>')) == want, (name, body)
+
+
+def test_time_grows_with_the_length_of_a_page():
+    """Made-up pages of tags that are never closed, or never opened."""
+    start = time.process_time()
+    for tags in ("<div>", "<div class=ad>", "<p><b>", "</i>", "<ul><li><a>", "<a>x"):
+        main_text(tags * 8000 + "deep." + "</section>" * 8000)
+    assert time.process_time() - start < 6
+
+
 def test_odd_pages(spark):
     rows = [(None, ""), ("", ""), ("plain text", "plain text"), ("<p>a</p", "a"), (page(""), ""), ("<p>a&nbsp;&#233;&lt;b", "a é<b"),
             (page("<article>" + "<p>word, word.</p>" * 20_000 + "</article>"), " ".join(["word, word."] * 20_000)),
