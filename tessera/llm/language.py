@@ -18,7 +18,6 @@ from tessera.llm.tables import read_text_table
 SAMPLE_DOCUMENTS = 64  # per language
 SAMPLE_CHARS = 2000  # of each of them
 DICTIONARY_BYTES = 1 << 16
-MAX_LANGUAGES = 256
 PIECE_BYTES = 1024
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
@@ -36,25 +35,18 @@ def _letters(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS,
-                       max_languages: int = MAX_LANGUAGES) -> dict[str, bytes]:
-    """A dictionary of raw text for each of the most frequent labels.
+                       sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
+    """A dictionary of raw text for every label.
 
     At most ``sample_documents`` texts per label, chosen by their hash, give
-    their first ``sample_chars`` characters, so what reaches the driver is
-    bounded whatever the input.  Rows without text or label are left out.
+    their first ``sample_chars`` characters, so what reaches the driver grows
+    with the number of labels only, whatever the number of rows.  Rows without text or label are left out.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang is not null and text is not null")
     hashed = rows.select("lang", F.xxhash64("text").alias("h"), "text")
-    counts = hashed.groupBy("lang", F.pmod("h", F.lit(sample_documents)).alias("slot")).agg(
-        F.count("*").alias("n"), F.min("h").alias("h"))
-    chosen = [(r.lang, h) for r in counts.groupBy("lang").agg(F.sum("n").alias("n"), F.collect_list("h").alias("hs"))
-              .orderBy(F.desc("n"), "lang").limit(max_languages).collect() for h in r.hs]
-    if not chosen:
-        return {}
-    picked = labelled.sparkSession.createDataFrame(chosen, "lang string, h long")
-    texts = (hashed.join(F.broadcast(picked), ["lang", "h"])
+    picked = hashed.groupBy("lang", F.pmod("h", F.lit(sample_documents)).alias("slot")).agg(F.min("h").alias("h")).drop("slot")
+    texts = (hashed.join(picked, ["lang", "h"])
              .groupBy("lang", "h").agg(F.min(F.substring("text", 1, sample_chars)).alias("text"))
              .orderBy("lang", "h").collect())
     found: dict[str, list[bytes]] = {}

@@ -10,9 +10,9 @@ model's own segmentation.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,6 @@ class PieceTransducer:
     def __init__(self, model: bytes):
         proto = model_format.ModelProto()
         proto.ParseFromString(model)
-        self.digest = hashlib.sha256(model).hexdigest()
         rules = proto.normalizer_spec
         if proto.trainer_spec.model_type != _BPE or not proto.trainer_spec.byte_fallback or rules.precompiled_charsmap:
             raise ValueError("only merge-based models with byte fallback and no character map are supported")
@@ -131,7 +130,7 @@ class PieceTransducer:
 
 
 class _Memo(dict):
-    """Packed ids of words met before, emptied when full."""
+    """Packed ids of the words a task has met, emptied when full; it goes when the task ends."""
 
     def __init__(self, transducer: PieceTransducer):
         super().__init__()
@@ -144,23 +143,11 @@ class _Memo(dict):
         return found
 
 
-# Words met so far by the worker process, for the model it used last: tasks that follow start warm.
-_WARM: dict[str, _Memo] = {}
-
-
-def _memo_of(transducer: PieceTransducer) -> _Memo:
-    if transducer.digest not in _WARM:
-        _WARM.clear()
-        _WARM[transducer.digest] = _Memo(transducer)
-    return _WARM[transducer.digest]
-
-
 # No piece runs across a word boundary, so the path through a text is that of its words.
 _WORD = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 
 
-def _encoded(texts: pa.Array, transducer: PieceTransducer) -> pa.ListArray:
-    memo = _memo_of(transducer)
+def _encoded(texts: pa.Array, transducer: PieceTransducer, memo: _Memo) -> pa.ListArray:
     packed = [b"".join(map(memo.__getitem__, _WORD.findall(transducer.normalise(t.as_py() or "")))) for t in texts]
     offsets = np.cumsum([0, *(len(p) // 4 for p in packed)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -182,7 +169,12 @@ def _decoded(arrays: pa.ListArray, transducer: PieceTransducer) -> list[str | No
 
 def encode(text: Column | str, transducer: PieceTransducer) -> Column:
     """The ids of each text; none for a null or empty one."""
-    return F.arrow_udf(lambda texts: _encoded(texts, transducer), "array<int>")(text)
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memo = _Memo(transducer)
+        for texts in batches:
+            yield _encoded(texts, transducer, memo)
+
+    return F.arrow_udf(code, "array<int>")(text)
 
 
 def decode(ids: Column | str, transducer: PieceTransducer) -> Column:
@@ -192,10 +184,12 @@ def decode(ids: Column | str, transducer: PieceTransducer) -> Column:
 
 def _round_trip(text: Column | str, transducer: PieceTransducer) -> Column:
     """Ids of each text and whether they decode to it, in one pass."""
-    def code(texts: pa.Array) -> pa.Array:
-        ids = _encoded(texts, transducer)
-        same = [a == b.as_py() for a, b in zip(_decoded(ids, transducer), texts)]
-        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "restored"])
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        memo = _Memo(transducer)
+        for texts in batches:
+            ids = _encoded(texts, transducer, memo)
+            same = [a == b.as_py() for a, b in zip(_decoded(ids, transducer), texts)]
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "restored"])
 
     return F.arrow_udf(code, "struct<ids array<int>, restored boolean>")(text)
 

@@ -10,6 +10,7 @@ are left shows which windows repeat.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -32,6 +33,9 @@ GROUP_LIMIT = 4096
 SORTED_AT_ONCE = 50_000  # symbols
 
 _ALL = (1 << BAND) - 1
+# Chinese, Japanese, Thai and Lao put no blanks between words; there each character is a word.
+_APART = "\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
+_WORD = re.compile(f"[{_APART}]|[^\\s{_APART}]+")
 _POWERS = PowerTable()
 _RUN = pa.struct([("anchor", pa.int64()), ("content", pa.int64()), ("at", pa.int32()), ("start", pa.int32()),
                   ("n", pa.int32())])
@@ -199,7 +203,7 @@ def _text_cut(packed: pa.BinaryScalar, runs: pa.ListScalar, length: int, min_wor
     change = np.zeros(len(raw) + 1, np.int32)
     for first, after in np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).tolist():
         end = after - 1 + length
-        if not min_words or len(raw[first:end].split()) >= min_words:
+        if not min_words or len(_WORD.findall(raw[first:end].decode("utf-8", "ignore"))) >= min_words:
             change[first] += 1
             change[end] -= 1
     inside = np.cumsum(change[:-1]) > 0

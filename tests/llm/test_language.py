@@ -29,6 +29,12 @@ def test_held_out_texts_get_their_language(spark):
     assert all(r.rejected == (r.want == "und") and 0 <= r.score <= 1 for r in got)
 
 
+def test_every_label_has_a_dictionary(spark):
+    rows = [(f"word{i} " * 5, f"l{i:03}") for i in range(300) for _ in range(1 + i % 3)]
+    learned = language.learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(learned) == [f"l{i:03}" for i in range(300)]
+
+
 def test_mixed_text_is_rejected_and_nothing_learned_is_unknown(spark):
     same = b" ".join(t.encode() for t in sentences(EN, 5, 1))
     frame = spark.createDataFrame([("the ship was there",)], "text string")

@@ -50,5 +50,14 @@ def test_repeats_are_cut_exactly(texts, limit):
         assert len((r.text or "").encode()) - len(r.kept) == sum(s.end - s.start for s in r.spans)
 
 
+def test_passages_are_measured_in_words(texts):
+    """Made-up passages: one of 60 characters in a script without blanks, and one of four long words."""
+    rng = random.Random(4)
+    japanese, latin = "".join(chr(rng.randint(0x3041, 0x3096)) for _ in range(60)), " ".join("abcdefghij"[i] * 40 for i in range(4))
+    rows = [f"{i} {i} {passage} {i} {i}" for i in range(3) for passage in (japanese, latin)]
+    got = repeats.remove_repeats(texts(list(enumerate(rows))), length=101, min_words=51).collect()
+    assert all((japanese in r.text) == bool(r.spans) and japanese not in r.kept_text and (latin in r.text) == (latin in r.kept_text) for r in got)
+
+
 def test_empty_table(texts):
     assert repeats.remove_repeats(texts([])).count() == 0
