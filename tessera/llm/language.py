@@ -44,11 +44,11 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         "lang is not null and text is not null")
-    hashed = rows.select("lang", F.xxhash64("text").alias("h"), "text")
-    picked = hashed.groupBy("lang", F.pmod("h", F.lit(sample_documents)).alias("slot")).agg(F.min("h").alias("h")).drop("slot")
-    texts = (hashed.join(picked, ["lang", "h"])
-             .groupBy("lang", "h").agg(F.min(F.substring("text", 1, sample_chars)).alias("text"))
-             .orderBy("lang", "h").collect())
+    hashed = rows.select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, sample_chars).alias("text"))
+    # Each task hands on one sample for each label and slot, so no other text is shuffled.
+    slot = F.pmod("h", F.lit(sample_documents)).alias("slot")
+    texts = hashed.groupBy("lang", slot).agg(F.min(F.struct("h", "text")).alias("least")).orderBy("lang", "least.h").select(
+        "lang", "least.text").collect()
     found: dict[str, list[bytes]] = {}
     for r in texts:
         found.setdefault(r.lang, []).append(_letters(r.text))
