@@ -24,7 +24,7 @@ from tessera.llm.tables import read_text_table
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 100_000
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 
 

@@ -17,6 +17,9 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
 
+# Arrow's own allocator keeps what it has freed.  Python workers outlive their stage, so memory must go back.
+pa.set_memory_pool(pa.system_memory_pool())
+
 _BYTES = np.arange(256)
 # A-Z become a-z; every other byte stays.
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
