@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.suffix_array import suffix_array
@@ -243,12 +243,12 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
     long = docs.select(F.unhex(F.md5(text_col)).alias("key"), F.col(text_col).alias("text")).where(
         F.octet_length("text") >= length)
     runs = long.select("key", F.explode(anchor_runs("text", length)).alias("r")).select("key", "r.*")
-    # Counted where they are found, then brought together by anchor; most anchors stand alone and go.
+    # Counted where they are found, then brought together by anchor once; most anchors stand alone and go.
     counted = runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "at", "start", "n")).alias("place")).repartition("anchor")
-    anchors = counted.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("times").alias("all")).where(
-        F.col("all") > 1).drop("all")
-    contents = cut_lineage(counted.join(anchors, "anchor").drop("anchor"))
+        F.count("*").alias("times"), F.min(F.struct("key", "at", "start", "n")).alias("place"))
+    anchor = Window.partitionBy("anchor")
+    contents = cut_lineage(counted.withColumn("contents", F.count("*").over(anchor)).withColumn("all", F.sum("times").over(anchor))
+                           .where(F.col("all") > 1).drop("anchor", "all"))
     place = F.struct("content", "place.at", "place.start", "place.n")
     unsettled = contents.where("contents > 1").groupBy("place.key").agg(
         F.collect_list(F.when(F.col("contents") <= group_limit, place)).alias("runs"),
