@@ -33,8 +33,10 @@ def require_input(spark: SparkSession, data_dir: str | None, tables: list[str])
 
 
 def _jobs():
-    from tessera.plans import (anomalies, cover_models, housing, incidents, movies, network_models, rating_merge, recommend,
-                               severity, spam, spot_recommendations, states, visits)
+    from tessera.plans import (alias_suggestions, anomalies, cover_models, housing, incidents, movies, network_models,
+                               new_listeners, rating_merge, recommend, severity, similar_artists, spam, spot_recommendations,
+                               spot_routes, states, suggestion_backtest, visits)
+    from tessera.streaming import connection_alerts
     return {
         "music_rating_model": recommend.music_rating_model_job,
         "music_implicit_recommender": recommend.music_implicit_recommender_job,
@@ -53,6 +55,12 @@ def _jobs():
         "housing_feature_selection": housing.housing_feature_selection_job,
         "mail_folder_scoring": spam.mail_folder_scoring_job,
         "state_correlation": states.state_correlation_job,
+        "similar_artists": similar_artists.similar_artists_job,
+        "spot_route": spot_routes.spot_route_job,
+        "artist_alias_suggestion": alias_suggestions.artist_alias_suggestion_job,
+        "new_listener_suggestion": new_listeners.new_listener_suggestion_job,
+        "movie_suggestion_backtest": suggestion_backtest.movie_suggestion_backtest_job,
+        "connection_stream_alert": connection_alerts.connection_stream_alert_job,
     }
 
 
@@ -75,6 +83,12 @@ JOB_TABLES = {
     "housing_feature_selection": ["housing_lines"],
     "mail_folder_scoring": ["mail_files"],
     "state_correlation": ["state_stat_lines"],
+    "similar_artists": ["user_plays", "artist_alias_lines"],
+    "spot_route": ["visit_lines"],
+    "artist_alias_suggestion": ["artist_name_lines", "artist_alias_lines", "user_plays"],
+    "new_listener_suggestion": ["user_plays", "artist_alias_lines"],
+    "movie_suggestion_backtest": ["movie_ratings"],
+    "connection_stream_alert": ["connection_lines"],
 }
 
 
