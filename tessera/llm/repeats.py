@@ -207,15 +207,17 @@ def _text_cut(packed: pa.BinaryScalar, runs: pa.ListScalar, length: int, min_wor
             change[first] += 1
             change[end] -= 1
     inside = np.cumsum(change[:-1]) > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
-    kept = np.frombuffer(raw, np.uint8)[~inside].tobytes()
-    return {"text": raw.decode() if packed.is_valid else None,
-            "spans": [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()],
-            "kept": kept, "kept_text": kept.decode("utf-8", "ignore")}
+    found = {"text": raw.decode() if packed.is_valid else None, "spans": [], "kept": None, "kept_text": None}
+    if inside.any():
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+        kept = np.frombuffer(raw, np.uint8)[~inside].tobytes()
+        found |= {"spans": [{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()],
+                  "kept": kept, "kept_text": kept.decode("utf-8", "ignore")}
+    return found
 
 
 def _cut(packed: Column | str, runs: Column | str, length: int, min_words: int) -> Column:
-    """Each text unpacked, its spans of repeated bytes, and the bytes that are left."""
+    """Each text unpacked, its spans of repeated bytes, and the bytes that are left; null where that is all of them."""
     kind = pa.struct([("text", pa.string()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                       ("kept", pa.binary()), ("kept_text", pa.string())])
 
@@ -269,8 +271,10 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
     others = [c for c in kept if c != text_col]
     own = docs.select(*others, F.unhex(F.md5(text_col)).alias("_key"), _packed(text_col).alias("_packed"))
     cut = own.join(found, "_key", "left").select(*others, _cut("_packed", "_runs", length, min_words).alias("_cut"))
-    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans", "_cut.kept",
-                      "_cut.kept_text")
+    whole_text = F.coalesce("_cut.text", F.lit(""))
+    return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans",
+                      F.coalesce("_cut.kept", whole_text.cast("binary")).alias("kept"),
+                      F.coalesce("_cut.kept_text", whole_text).alias("kept_text"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
