@@ -228,6 +228,12 @@ def _cut(packed: Column | str, runs: Column | str, length: int, min_words: int)
     return cut(packed, runs)
 
 
+def _text_key(text: Column | str) -> Column:
+    """The MD5 of a text as two numbers."""
+    return F.struct(*[F.conv(F.substring(F.md5(text), first, 16), 16, -10).cast("long").alias(name)
+                      for name, first in (("high", 1), ("low", 17))])
+
+
 def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = GROUP_LIMIT, length: int = LENGTH,
                    min_words: int = 0) -> DataFrame:
     """``docs`` with the columns spans, kept and kept_text.
@@ -242,17 +248,19 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
     than ``GRAM``.  Null and short texts have no spans; repeated rows count as other
     places.  Columns of ``docs`` with these names are replaced.
     """
-    long = docs.select(F.unhex(F.md5(text_col)).alias("key"), F.col(text_col).alias("text")).where(
+    long = docs.select(_text_key(text_col).alias("key"), F.col(text_col).alias("text")).where(
         F.octet_length("text") >= length)
     runs = long.select("key", F.explode(anchor_runs("text", length)).alias("r")).select("key", "r.*")
     # Counted where they are found, then brought together by anchor once; most anchors stand alone and go.
+    # One place stands for each content.  All its parts are numbers, so they are taken from the same row by hashing:
+    # nothing is sorted, and the runs of a text stay together, which halves what is shuffled.
     counted = runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "at", "start", "n")).alias("place"))
+        F.count("*").alias("times"), *[F.first(c).alias(c.removeprefix("key.")) for c in ("key.high", "key.low", "at", "start", "n")])
     anchor = Window.partitionBy("anchor")
     contents = cut_lineage(counted.withColumn("contents", F.count("*").over(anchor)).withColumn("all", F.sum("times").over(anchor))
                            .where(F.col("all") > 1).drop("anchor", "all"))
-    place = F.struct("content", "place.at", "place.start", "place.n")
-    unsettled = contents.where("contents > 1").groupBy("place.key").agg(
+    place = F.struct("content", "at", "start", "n")
+    unsettled = contents.where("contents > 1").groupBy(F.struct("high", "low").alias("key")).agg(
         F.collect_list(F.when(F.col("contents") <= group_limit, place)).alias("runs"),
         F.collect_list(F.when(F.col("contents") > group_limit, place)).alias("crowded"))
     texts = long.select("key", _packed("text").alias("packed")).join(unsettled, "key")
@@ -269,7 +277,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", group_limit: int = G
         F.collect_set(F.struct("at", "start", "n", "bits")).alias("_runs")).withColumnRenamed("key", "_key")
     kept = [c for c in docs.columns if c not in ("spans", "kept", "kept_text") or c == text_col]
     others = [c for c in kept if c != text_col]
-    own = docs.select(*others, F.unhex(F.md5(text_col)).alias("_key"), _packed(text_col).alias("_packed"))
+    own = docs.select(*others, _text_key(text_col).alias("_key"), _packed(text_col).alias("_packed"))
     cut = own.join(found, "_key", "left").select(*others, _cut("_packed", "_runs", length, min_words).alias("_cut"))
     whole_text = F.coalesce("_cut.text", F.lit(""))
     return cut.select(*[F.col("_cut.text").alias(c) if c == text_col else F.col(c) for c in kept], "_cut.spans",
