@@ -25,6 +25,11 @@ def test_matches_sql(spark, data01, odd, query, sql):
         assert_same_rows(query(spark, d), sql, d)
 
 
+def test_current_ratings_are_worked_out_once(spark, data01):
+    # The events are read and merged before the sets are cut, and not again for each set.
+    assert movies.movie_mean_baseline_rmse(spark, data01).inputFiles() == []
+
+
 def test_personal_fails_without_positive(spark, data01):
     with pytest.raises(movies.NoPositiveRatings, match="-1"):
         movies.personal_positive_ratings(spark, data01, user_id=-1)
