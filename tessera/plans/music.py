@@ -126,6 +126,20 @@ def resolve_artists(plays: DataFrame, aliases: DataFrame) -> DataFrame:
     return joined.select(*other, F.coalesce("canonical_id", "artist_id").alias("artist_id"))
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def spread_pairs(plays: DataFrame, rows: int) -> DataFrame:
+    """``plays`` dealt by listener and artist, so that a task that groups them holds about a million of the ``rows``.
+
+    The number of tasks grows with the table.  A table that fits one task stays as it is.
+    """
+    if rows <= ROWS_PER_TASK:
+        return plays
+    width = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return plays.repartition(max(width, -(-rows // ROWS_PER_TASK)), "user_id", "artist_id")
+
+
 def canonical_plays_frame(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Plays with a play count, artist ids made canonical, rating as double.
 
@@ -155,10 +169,11 @@ WHERE p.play_count IS NOT NULL
 
 
 def user_artist_totals_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct_rows = (read_table(spark, data_dir, "user_plays")
-                     .where(F.col("play_count").isNotNull()).distinct())
-    resolved = resolve_artists(distinct_rows, alias_frame(spark, data_dir))
-    return (resolved.groupBy("user_id", "artist_id")
+    plays = read_table(spark, data_dir, "user_plays")
+    known = plays.where(F.col("play_count").isNotNull()).withColumn("played_id", F.col("artist_id"))
+    # Repeated rows are told by the id as played; one deal of the rows serves both groupings.
+    resolved = spread_pairs(resolve_artists(known, alias_frame(spark, data_dir)), plays.count())
+    return (resolved.distinct().groupBy("user_id", "artist_id")
             .agg(F.sum("play_count").alias("plays"), F.count(F.lit(1)).alias("n_rows")))
 
 

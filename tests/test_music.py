@@ -22,3 +22,16 @@ CASES = [
 def test_matches_sql(spark, data01, odd, query, sql):
     for d in (data01, odd):
         assert_same_rows(query(spark, d), sql, d)
+
+
+GROUPED = [(music.user_artist_totals, music.USER_ARTIST_TOTALS_SQL), (music.plays_per_user_stats, music.PLAYS_PER_USER_STATS_SQL),
+           (music.popularity_mean_user_auc, music.POPULARITY_MEAN_USER_AUC_SQL)]
+
+
+@pytest.mark.parametrize("query,sql", GROUPED, ids=[c[0].__name__ for c in GROUPED])
+def test_large_tables_are_grouped_in_more_tasks(spark, data01, odd, monkeypatch, query, sql):
+    for d in (data01, odd):
+        rows = spark.read.parquet(f"{d}/user_plays.parquet").count()
+        monkeypatch.setattr(music, "ROWS_PER_TASK", max(1, rows // 20))
+        assert_same_rows(query(spark, d), sql, d)
+        assert music.user_artist_totals(spark, d).rdd.getNumPartitions() >= min(rows, 20)
