@@ -208,9 +208,9 @@ PLAY_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 
 def plays_per_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution over listeners of play rows and distinct canonical artists."""
-    plays = canonical_plays_frame(spark, data_dir)
-    per_user = plays.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"),
-                                            F.count_distinct("artist_id").alias("distinct_artists"))
+    plays = spread_pairs(canonical_plays_frame(spark, data_dir), read_table(spark, data_dir, "user_plays").count())
+    pairs = plays.groupBy("user_id", "artist_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = pairs.groupBy("user_id").agg(F.sum("n").alias("rows"), F.count("artist_id").alias("distinct_artists"))
     aggs = []
     for m in ("rows", "distinct_artists"):
         x = F.col(m).cast("double")
