@@ -328,7 +328,8 @@ def approx_listeners_per_artist(spark: SparkSession, data_dir: str, exact_below:
     approx = cut_lineage(plays.groupBy("artist_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).alias("approx")))
     small = approx.where(F.col("approx") < exact_below).select("artist_id")
-    exact = (plays.join(small, "artist_id", "left_semi").distinct()
+    rows = read_table(spark, data_dir, "user_plays").count()
+    exact = (spread_pairs(plays.join(small, "artist_id", "left_semi"), rows).distinct()
              .groupBy("artist_id").agg(F.count(F.lit(1)).alias("exact")))
     return (approx.join(exact, "artist_id", "left")
             .select("artist_id", F.coalesce("exact", "approx").cast("bigint").alias("approx_listeners")))
