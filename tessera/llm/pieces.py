@@ -25,6 +25,7 @@ from tessera.llm.tables import read_text_table
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 MEMO_ENTRIES = 100_000
+NEVER = float("-inf")
 _NORMAL, _BYTE, _BPE = 1, 6, 2
 
 
@@ -51,51 +52,67 @@ class PieceTransducer:
                 self.bytes[int(p.piece[3:5], 16)] = i
         if any(BLANK in t.lstrip(BLANK) for t in self.texts):
             raise ValueError("a piece runs across a word boundary")
-        self.starts = {t[:n] for t in self.ids for n in range(1, len(t) + 1)}
+        # Every beginning of a piece, with its id if it is one itself.
+        self.starts = {t[:n]: -1 for t in self.ids for n in range(1, len(t))} | self.ids
         self.joins: dict[int, bool] = {}
+        self.merges: dict[int, tuple[list[float], list[str], list[str]]] = {}
 
     def normalise(self, text: str) -> str:
         if self.squeeze:
             text = re.sub(" +", " ", text).strip(" ")
         return ((" " if self.prefix and text else "") + text).replace(" ", BLANK)
 
+    def _merges(self, piece: int) -> tuple[list[float], list[str], list[str]]:
+        """How the characters of a piece merge, best score first.
+
+        The score of every merge, and the first and the last part before it.
+        The lists end with the parts that are left, under a score of -infinity.
+        """
+        found = self.merges.get(piece)
+        if found is None:
+            parts, score_of = [*self.texts[piece]], self.score_of.get
+            found = self.merges[piece] = scores, firsts, lasts = [], [], []
+            while True:
+                best, at = NEVER, -1
+                for i in range(1, len(parts)):
+                    score = score_of(parts[i - 1] + parts[i], NEVER)
+                    if score > best:
+                        best, at = score, i
+                scores.append(best), firsts.append(parts[0]), lasts.append(parts[-1])
+                if at < 0:
+                    break
+                parts[at - 1:at + 1] = [parts[at - 1] + parts[at]]
+        return found
+
     def _allowed(self, left: int, right: int) -> bool:
         """Weight of the pair acceptor: True for zero, False for infinity.
 
-        The characters of both pieces are merged, best score first, until a
-        merge crosses the boundary or none is left.  -1 on the left stands for
-        the start or a byte, which nothing merges with.
+        The merges inside both pieces take turns, best score first and the left
+        one of equals, until a merge across the boundary is due or none is
+        left.  -1 on the left stands for the start or a byte, which nothing
+        merges with.
         """
         if len(self.joins) > 3 * MEMO_ENTRIES:
             self.joins.clear()
-        before = self.texts[left] if left >= 0 else ""
-        parts, bound, score = [*before, *self.texts[right]], len(before), self.score_of.get
-        while True:
-            best, at, last = None, -1, parts[0]
-            for i in range(1, len(parts)):
-                part = parts[i]
-                found = score(last + part)
-                if found is not None and (best is None or found > best):
-                    best, at = found, i
-                last = part
-            if best is None or at == bound:
-                break
-            parts[at - 1:at + 1] = [parts[at - 1] + parts[at]]
-            bound -= at < bound
-        fits = self.joins[left << 20 | right] = best is None and len(parts) == 1 + (left >= 0)
+        scores, firsts, _ = self._merges(right)
+        fits = firsts[-1] == self.texts[right]
+        if fits and left >= 0:
+            before, _, lasts = self._merges(left)
+            fits, i, j, score_of = lasts[-1] == self.texts[left], 0, 0, self.score_of.get
+            while fits:
+                a, b = before[i], scores[j]
+                across = score_of(lasts[i] + firsts[j], NEVER)
+                if across > a and across >= b:
+                    fits = False
+                elif a == b == NEVER:
+                    break
+                elif a >= b:
+                    i += 1
+                else:
+                    j += 1
+        self.joins[left << 20 | right] = fits
         return fits
 
-    def _arcs(self, text: str, at: int) -> list[tuple[int, int]]:
-        """Ends and ids of all pieces that start at ``at``, the longest last; -1 for a character without a piece."""
-        ids, starts, end, n, out = self.ids, self.starts, at + 1, len(text), []
-        if text[at] not in ids:
-            return [(end, -1)]
-        while end <= n and (part := text[at:end]) in starts:
-            if part in ids:
-                out.append((end, ids[part]))
-            end += 1
-        return out
-
     def path(self, text: str) -> list[int]:
         """Ids along the shortest path through the transducer composed with normalised ``text``.
 
@@ -103,29 +120,41 @@ class PieceTransducer:
         the first one to reach the end is the shortest, and a position that
         once led nowhere never has to be tried again.
         """
-        n, at, left = len(text), 0, -1
-        arcs, joins, dead = [self._arcs(text, 0)] if text else [], self.joins, set()
-        line = [(0, -1)]
+        n, at, left, reached = len(text), 0, -1, True
+        piece_at, joins, dead = self.starts.get, self.joins, set()
+        arcs, ends, line = [], [0], [-1]
         while at < n:
-            here = arcs[-1]
+            if reached:
+                # Ends and ids of all pieces that start here, the longest last; -1 for a character without a piece.
+                end, piece = at + 1, piece_at(text[at], -1)
+                here, last = [(end, piece)], n if piece >= 0 else end
+                while end < last:
+                    end += 1
+                    piece = piece_at(text[at:end])
+                    if piece is None:
+                        break
+                    if piece >= 0:
+                        here.append((end, piece))
+                arcs.append(here)
             while here:
                 end, piece = here.pop()
                 if end in dead:
                     continue
                 fits = piece < 0 or joins.get(left << 20 | piece)
                 if fits or fits is None and self._allowed(left, piece):
-                    at, left = end, piece
-                    line.append((end, piece))
-                    arcs.append(self._arcs(text, end) if end < n else [])
+                    at, left, reached = end, piece, True
+                    ends.append(end), line.append(piece)
                     break
             else:
                 dead.add(at)
-                arcs.pop(), line.pop()
-                at, left = line[-1]
-        out, begin = [], 0
-        for end, piece in line[1:]:
+                arcs.pop(), ends.pop(), line.pop()
+                here, at, left, reached = arcs[-1], ends[-1], line[-1], False
+        del line[0]
+        if -1 not in line:
+            return line
+        out = []
+        for begin, end, piece in zip(ends, ends[1:], line):
             out += [piece] if piece >= 0 else [self.bytes[b] for b in text[begin:end].encode()]
-            begin = end
         return out
 
 
