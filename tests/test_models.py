@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -61,6 +62,15 @@ def test_negative_sample_laws(spark, data01):
     assert abs(neg.count() - expected) <= 0.05 * expected
 
 
+def test_negative_draws_of_large_tables_meet_their_items_in_more_tasks(spark, monkeypatch):
+    pairs = spark.range(400).selectExpr("id % 40 AS user_id", "id DIV 4 AS artist_id")
+    few = music.negative_sample(pairs, pairs, 400)
+    monkeypatch.setattr(music, "ROWS_PER_TASK", 20)
+    many = music.negative_sample(pairs, pairs, 400)
+    assert sorted(many.collect()) == sorted(few.collect())
+    assert re.search(r"hashpartitioning\(item_index#\d+L?, 20\)", many._jdf.queryExecution().toString())
+
+
 def test_three_way_split(spark, data01):
     a = music.plays_split_three_way(spark, data01, seed=4)
     b = music.plays_split_three_way(spark, data01, seed=4)
