@@ -35,6 +35,10 @@ def test_cover_forests(spark, data, tmp_path):
     assert {"cover_forest_cv", "cover_stacking_models", "cover_stacked_forest"} <= set(os.listdir(tmp_path))
 
 
+def test_deep_forests_are_not_sent_again_for_every_level():
+    assert cover_models.forest(cover_models.forest_grid()[0]).getCacheNodeIds()
+
+
 def test_cover_classifier(spark, data, tmp_path):
     _best(cover_models.cover_tree_grid_categorical(spark, data).collect(), "val_accuracy", True)
     _best(cover_models.cover_classifier_job(spark, data, str(tmp_path)).collect(), "val_accuracy", True)
