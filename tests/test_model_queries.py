@@ -35,6 +35,10 @@ def test_cover_forests(spark, data, tmp_path):
     assert {"cover_forest_cv", "cover_stacking_models", "cover_stacked_forest"} <= set(os.listdir(tmp_path))
 
 
+def test_deep_trees_are_not_sent_again_for_every_level():
+    assert cover_models.tree(cover_models.TREE_GRID[0]).getCacheNodeIds()
+
+
 def test_deep_forests_are_not_sent_again_for_every_level():
     assert cover_models.forest(cover_models.forest_grid()[0]).getCacheNodeIds()
 
