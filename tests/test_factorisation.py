@@ -1,6 +1,8 @@
 import time
+from types import SimpleNamespace
 
 from tessera.operators.models import BestModel, als, als_blocks, fit_als_grid
+from tessera.plans.recommend import best_for_one
 
 
 def test_blocks_follow_memory_and_old_shuffle_files_can_go(spark):
@@ -27,3 +29,14 @@ def test_later_fits_free_what_earlier_ones_held(spark):
         time.sleep(1)
         fit_als_grid(lambda _: None, [0])
     assert len(held() - before) < 12  # each fit holds its users' and its items' factors at least
+
+
+def test_one_users_list_neither_shuffles_items_nor_repeats_them(spark):
+    factors = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    model = SimpleNamespace(userFactors=factors([(1, [1.0, 2.0]), (2, [-1.0, 0.0])]),
+                            itemFactors=factors([(9, [1.0, 1.0]), (7, [3.0, 0.0]), (8, [0.0, 0.5]), (5, [-4.0, 0.0])]).repartition(3))
+    best = lambda user: best_for_one(model, spark.createDataFrame([(user,)], "_uid int"), 3)
+    assert [tuple(r) for r in best(1).collect()] == [(7, 3.0), (9, 3.0), (8, 1.0)]
+    assert best(3).isEmpty()
+    plan = best(1)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "hashpartitioning" not in plan
